@@ -25,7 +25,7 @@ from pyrogrid.sources.weather import read_weather_daily
 # ---------------------------------------------------------------- shared inputs
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "fire_detections")
+    return read_table(spark, root, "fire_detections", spread=True)
 
 
 def _weather_path(root: str) -> str:
@@ -273,7 +273,7 @@ def predict_next_day(spark: SparkSession, root: str) -> DataFrame:
 
 def predict_next_day_from_files(spark: SparkSession, root: str) -> DataFrame:
     """Next-day prediction on detections read from landed files."""
-    raw = files.scan_detection_files(read_table(spark, root, "detection_files"))
+    raw = files.scan_detection_files(read_table(spark, root, "detection_files", spread=True))
     job = prediction.run_prediction_job(spark, raw, _weather_path(root),
                                         run_dir(spark, "predict_next_day_from_files"), stage=False)
     return job.predictions
@@ -426,12 +426,12 @@ def state_map_layer(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_detection_files(spark: SparkSession, root: str) -> DataFrame:
     """Landed detection files read into one raw table aligned by column name."""
-    return files.scan_detection_files(read_table(spark, root, "detection_files"))
+    return files.scan_detection_files(read_table(spark, root, "detection_files", spread=True))
 
 
 def validate_detection_files(spark: SparkSession, root: str) -> DataFrame:
     """Header and size check of every landed file."""
-    return files.validate_detection_files(read_table(spark, root, "detection_files"))
+    return files.validate_detection_files(read_table(spark, root, "detection_files", spread=True))
 
 
 # ---------------------------------------------------------------- forecasts and weather

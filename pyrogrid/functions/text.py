@@ -7,23 +7,33 @@ from pyspark.sql import functions as F
 
 # Leading or trailing white space of any kind (Spark's trim only removes spaces).
 EDGE_WHITESPACE = r"^\s+|\s+$"
+# The ASCII white-space characters, as matched by the regular expression class \s.
+WHITESPACE_CHARS = " \t\n\r\x0b\x0c"
+# Characters a plain decimal number may contain.
+DECIMAL_CHARS = "0123456789+-.eE"
 
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing white space, tabs and newlines included."""
-    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, EDGE_WHITESPACE, "")
+    """Remove leading and trailing white space (space, tab, newline, CR, VT, FF).
+
+    Spark's one-argument ``trim`` removes only spaces; the two-argument form
+    takes the character set and is much cheaper than a regular expression.
+    """
+    return F.trim(F.col(c) if isinstance(c, str) else c, F.lit(WHITESPACE_CHARS))
 
 
 def decimal_or_null(stripped: Column) -> Column:
     """A stripped text read as a double when it is a plain decimal number, else NULL.
 
     ``try_cast`` alone would accept ``NaN``, ``Infinity`` and suffixes such as
-    ``1d``, so the text must first match the decimal-number pattern.
+    ``1d``. Restricted to digits, signs, dots and exponent letters, the texts it
+    accepts are exactly the decimal numbers (optional sign, fraction, exponent);
+    the character test is a cheap ``translate`` instead of a regular expression.
     """
-    return F.when(stripped.rlike(DECIMAL_NUMBER), stripped.try_cast("double"))
+    return F.when(F.translate(stripped, DECIMAL_CHARS, "") == "", stripped.try_cast("double"))
 
 
 def finite_or_null(v: Column) -> Column:

@@ -1,60 +1,74 @@
-"""Acquisition-time normalisation and detection timestamps."""
+"""Acquisition-time normalisation and detection timestamps.
+
+Each helper is written so that its input is referenced as few times as possible:
+Catalyst inlines projected expressions into every use (and into filters pushed
+below them), so repeated references multiply generated code.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pyrogrid.functions.text import lpad_keep, strip_ws
+from pyrogrid.functions.text import strip_ws
 
 # Text values that mean "no time was recorded".
 MISSING_TIME_TEXT = ["", "nan", "NaN", "None"]
 
-# A timestamp text accepted by cleaning: 'yyyy-MM-dd HH:mm'.
-TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})$"
+# A normalised time that reads as 'HH:mm' on a 24-hour clock.
+VALID_HH_MM = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
 
 
-def with_acq_time_norm(df: DataFrame, src: str = "acq_time", out: str = "acq_time_norm") -> DataFrame:
-    """Add ``out``: the raw acquisition time ``src`` as ``HH:MM`` text, or NULL.
+def zfill(c: Column, width: int) -> Column:
+    """Left-pad with '0' to ``width`` characters; longer text stays whole (Python's zfill)."""
+    return F.lpad(c, F.greatest(F.lit(width), F.length(c)), F.lit("0"))
+
+
+def normalize_acq_time(c: Column | str) -> Column:
+    """A raw acquisition time as ``HH:MM`` text, or NULL.
 
     * Empty, 'nan', 'NaN', 'None' or NULL (after trimming) give NULL.
-    * With a colon, the first two parts are left-padded to two characters and
+    * With a colon, the first two parts are zero-filled to two characters and
       joined; there is no range check, so ``24:00`` stays ``24:00``.
-    * Otherwise the text is cut at the first dot, reduced to its digits 0-9,
-      padded to four characters and split after two; hours must be 0-23 and
-      minutes 0-59.
-
-    Each step is its own projection so intermediate text is computed once.
+    * Otherwise the text is cut at the first dot, reduced to its digits 0-9
+      (none gives NULL), zero-filled to four characters and split after two;
+      hours must be 0-23 and minutes 0-59 as integers.
     """
-    s, parts, digits, pad, hh, mm = (f"__{out}_{k}" for k in ("s", "parts", "digits", "pad", "hh", "mm"))
-    step = df.withColumn(s, strip_ws(src))
-    step = step.withColumn(parts, F.split(F.col(s), ":")).withColumn(
-        digits, F.regexp_replace(F.substring_index(F.col(s), ".", 1), "[^0-9]", ""))
-    step = step.withColumn(pad, lpad_keep(F.col(digits), 4))
-    step = step.withColumn(hh, F.substring(F.col(pad), 1, 2)).withColumn(mm, F.substring(F.col(pad), 3, 1 << 30))
-    with_colon = F.concat(lpad_keep(F.get(F.col(parts), 0), 2), F.lit(":"),
-                          lpad_keep(F.get(F.col(parts), 1), 2))
-    in_range = F.col(hh).try_cast("int").between(0, 23) & F.col(mm).try_cast("int").between(0, 59)
-    digit_form = F.when((F.col(digits) != "") & in_range, F.concat(F.col(hh), F.lit(":"), F.col(mm)))
-    norm = (F.when(F.col(s).isNull() | F.col(s).isin(*MISSING_TIME_TEXT), F.lit(None).cast("string"))
-            .when(F.col(s).contains(":"), with_colon)
+    s = strip_ws(c)
+    first = F.substring_index(s, ":", 1)
+    second = F.substring_index(F.substring_index(s, ":", 2), ":", -1)
+    with_colon = F.concat(zfill(first, 2), F.lit(":"), zfill(second, 2))
+    digits = F.regexp_replace(F.substring_index(s, ".", 1), "[^0-9]", "")
+    padded = zfill(digits, 4)
+    hh, mm = F.substring(padded, 1, 2), F.substring(padded, 3, 1 << 30)
+    ok = (digits != "") & hh.try_cast("int").between(0, 23) & mm.try_cast("int").between(0, 59)
+    digit_form = F.when(ok, F.concat(hh, F.lit(":"), mm))
+    return (F.when(s.isNull() | s.isin(*MISSING_TIME_TEXT), F.lit(None).cast("string"))
+            .when(s.contains(":"), with_colon)
             .otherwise(digit_form))
-    return step.withColumn(out, norm).drop(s, parts, digits, pad, hh, mm)
 
 
-def with_detection_timestamp(df: DataFrame, acq_date: str = "acq_date", acq_time_norm: str = "acq_time_norm",
-                             out: str = "timestamp") -> DataFrame:
-    """Add ``out``: ``yyyy-MM-dd`` and ``HH:mm`` read as a naive timestamp, NULL if invalid.
+def with_acq_time_norm(df: DataFrame, src: str = "acq_time", out: str = "acq_time_norm") -> DataFrame:
+    """Add ``out``, the normalised form of the raw acquisition time ``src``."""
+    return df.withColumn(out, normalize_acq_time(src))
+
 
-    Built with ``try_make_timestamp_ntz`` so the result never depends on the
-    session time zone (no daylight-saving gaps) and never throws under ANSI mode.
+def detection_timestamp(acq_date: Column | str, acq_time_norm: Column | str) -> Column:
+    """``yyyy-MM-dd`` and ``HH:mm`` read as a naive timestamp; NULL when either is invalid.
+
+    The day is parsed strictly and cast to TIMESTAMP_NTZ (midnight, no time zone
+    involved), then the minutes of the day are added, so the result never
+    depends on the session time zone and never throws under ANSI mode.
     """
-    text = f"__{out}_text"
-    step = df.withColumn(text, F.concat(F.col(acq_date), F.lit(" "), F.col(acq_time_norm)))
+    d = F.col(acq_date) if isinstance(acq_date, str) else acq_date
+    t = F.col(acq_time_norm) if isinstance(acq_time_norm, str) else acq_time_norm
+    day = F.try_to_date(d, "yyyy-MM-dd").cast("timestamp_ntz")
+    minutes = F.when(t.rlike(VALID_HH_MM),
+                     F.substring(t, 1, 2).cast("int") * 60 + F.substring(t, 4, 2).cast("int"))
+    return F.timestamp_add("MINUTE", minutes, day)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(F.col(text), TIMESTAMP_TEXT, i).cast("int")
 
-    ts = F.when(F.col(text).rlike(TIMESTAMP_TEXT),
-                F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), F.lit(0)))
-    return step.withColumn(out, ts).drop(text)
+def with_detection_timestamp(df: DataFrame, acq_date: str = "acq_date", acq_time_norm: str = "acq_time_norm",
+                             out: str = "timestamp") -> DataFrame:
+    """Add ``out``, the naive acquisition timestamp."""
+    return df.withColumn(out, detection_timestamp(acq_date, acq_time_norm))

@@ -76,6 +76,19 @@ def typed_detections(raw: DataFrame) -> DataFrame:
     return with_detection_timestamp(with_acq_time_norm(typed))
 
 
+def keep_computed_rows(df: DataFrame, condition: Column) -> DataFrame:
+    """Keep the rows of ``df`` where ``condition`` holds, after ``df``'s columns are computed.
+
+    A plain ``filter`` on computed columns is pushed below the projection that
+    computes them: the optimizer substitutes each column's defining expression
+    into the predicate, so cleaning would run twice per row (once in the filter,
+    without common-subexpression elimination, and once in the projection).
+    Emitting the surviving rows from a generator keeps the predicate above the
+    projection, so every cleaned value is computed exactly once.
+    """
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*df.columns)))))
+
+
 def clean_detections(raw: DataFrame, box: StudyBox | None = DEFAULT_BOX) -> DataFrame:
     """Typed, time-stamped detections inside ``box`` (``None`` keeps every location).
 
@@ -84,10 +97,10 @@ def clean_detections(raw: DataFrame, box: StudyBox | None = DEFAULT_BOX) -> Data
     acquisition day. Repeated rows stay repeated.
     """
     df = typed_detections(raw)
-    df = df.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-                   & F.col("timestamp").isNotNull())
+    keep = F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("timestamp").isNotNull()
     if box is not None:
-        df = df.filter(box.contains(F.col("longitude"), F.col("latitude")))
+        keep = keep & box.contains(F.col("longitude"), F.col("latitude"))
+    df = keep_computed_rows(df, keep)
     for c in ("frp", "bright_ti4"):
         df = df.withColumn(c, F.coalesce(F.col(c), F.lit(0.0)) if c in df.columns else F.lit(0.0))
     return df.withColumn("date", F.to_date("timestamp"))

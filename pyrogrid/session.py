@@ -7,9 +7,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored under the warehouse folder ``root``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
+    """Read the Parquet table ``name`` stored under the warehouse folder ``root``.
+
+    With ``spread``, a table that scans into fewer partitions than the session's
+    default parallelism (a few large row groups) is redistributed round-robin so
+    CPU-heavy narrow work (text cleaning) uses every core. A table landed as many
+    files already has enough partitions and is read as is.
+    """
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pyrogrid.functions.text import EDGE_WHITESPACE
+from pyrogrid.functions.text import strip_ws
 from pyrogrid.operators.detections import REQUIRED_COLUMNS
 
 # Raw detection columns read from landed files, in output order.
@@ -36,7 +36,7 @@ def _readable(path: Column) -> Column:
 
 def _header_names(line: Column) -> Column:
     return F.transform(F.split(line, ",", -1),
-                       lambda x: F.lower(F.regexp_replace(x, EDGE_WHITESPACE, "")))
+                       lambda x: F.lower(strip_ws(x)))
 
 
 def _blank(line: Column) -> Column:
