@@ -35,7 +35,8 @@ def fit_risk_weights(rows: DataFrame, reg: float = 0.0, seed: int = 7,
     """Fit weights on a random split and report held-out quality beside the fixed model.
 
     Returns the fitted ``RiskModel`` and a table (term, weight, fixed_weight) with a
-    final 'threshold' row, plus held-out accuracy and AUC of both models as rows.
+    'threshold' row, then held-out accuracy and AUC of both models and the held-out
+    positive rate (the accuracy of always predicting fire) as rows.
     """
     vec = VectorAssembler(inputCols=SCORE_TERMS, outputCol="features").transform(
         rows.select(*[F.col(c).cast("double").alias(c) for c in SCORE_TERMS], "label"))
@@ -55,8 +56,12 @@ def fit_risk_weights(rows: DataFrame, reg: float = 0.0, seed: int = 7,
             [(f"{name}_heldout_accuracy", float(acc or 0.0), None), (f"{name}_heldout_auc", float(auc), None)],
             "term string, weight double, fixed_weight double")
 
+    positive_rate = test.agg(F.avg("label")).first()[0] or 0.0
+    base = rows.sparkSession.createDataFrame([("heldout_positive_rate", float(positive_rate), None)],
+                                             "term string, weight double, fixed_weight double")
     fixed_w = dict(DEFAULT_WEIGHTS)
     table = rows.sparkSession.createDataFrame(
         [(c, w, fixed_w[c]) for c, w in weights] + [("threshold", model.threshold, DEFAULT_THRESHOLD)],
         "term string, weight double, fixed_weight double")
-    return model, table.unionByName(held_out(model, "fitted")).unionByName(held_out(fixed, "fixed"))
+    quality = held_out(model, "fitted").unionByName(held_out(fixed, "fixed")).unionByName(base)
+    return model, table.unionByName(quality)
