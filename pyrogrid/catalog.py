@@ -37,8 +37,8 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fitted(spark: SparkSession, root: str) -> tuple[DataFrame, g.GridSpec]:
-    clean = _clean(spark, root)
-    return clean, g.GridSpec.fit(clean)
+    raw = _raw(spark, root)
+    return det.clean_detections(raw), g.GridSpec.fit(det.surviving_locations(raw))
 
 
 def _gridded(spark: SparkSession, root: str) -> tuple[DataFrame, g.GridSpec]:
@@ -87,8 +87,9 @@ def landing_latency(spark: SparkSession, root: str) -> DataFrame:
 
 def grid_extent(spark: SparkSession, root: str) -> DataFrame:
     """Padded bounding box and dimensions of the grid over all clean detections."""
-    clean, _ = _fitted(spark, root)
-    return g.grid_extent(clean)
+    locations = det.surviving_locations(_raw(spark, root))
+    g.GridSpec.fit(locations)
+    return g.grid_extent(locations)
 
 
 def grid_cells(spark: SparkSession, root: str) -> DataFrame:

@@ -106,6 +106,17 @@ def clean_detections(raw: DataFrame, box: StudyBox | None = DEFAULT_BOX) -> Data
     return df.withColumn("date", F.to_date("timestamp"))
 
 
+def surviving_locations(raw: DataFrame, box: StudyBox | None = DEFAULT_BOX) -> DataFrame:
+    """Cleaned longitude, latitude and date of the rows that survive cleaning.
+
+    Whether a row survives depends only on its coordinates, acquisition date and
+    time, so this cleans just those four columns: it is the cheap input for the
+    grid extent and the latest date, which must not pay for cleaning every column.
+    """
+    slim = normalize_columns(raw).select(*REQUIRED_COLUMNS)
+    return clean_detections(slim, box).select("longitude", "latitude", "date")
+
+
 def require_rows(df: DataFrame, what: str = "detection") -> DataFrame:
     """Fail the run when ``df`` is empty; returns ``df`` unchanged otherwise."""
     if df.isEmpty():

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from pyrogrid.operators import features as feat
 from pyrogrid.operators import grid as g
-from pyrogrid.operators.detections import DEFAULT_BOX, StudyBox, clean_detections, require_rows
+from pyrogrid.operators.detections import (DEFAULT_BOX, StudyBox, clean_detections, require_rows,
+                                           surviving_locations)
 from pyrogrid.operators.risk import RiskModel, predict
 from pyrogrid.sources.sinks import stage_parquet, write_csv
 from pyrogrid.sources.weather import read_weather_daily
@@ -54,9 +55,13 @@ class PredictionPlan:
     predictions: DataFrame
 
 
-def latest_window(clean: DataFrame, days: int) -> DataFrame:
-    """Clean detections of the ``days`` calendar days ending at the latest clean date."""
-    latest = clean.agg(F.max("date")).first()[0]
+def latest_window(clean: DataFrame, days: int, locations: DataFrame | None = None) -> DataFrame:
+    """Clean detections of the ``days`` calendar days ending at the latest clean date.
+
+    ``locations`` (the slim cleaned coordinates and dates) is the cheaper input
+    for finding the latest date; only that one date reaches the driver.
+    """
+    latest = (locations if locations is not None else clean).agg(F.max("date")).first()[0]
     start = latest - dt.timedelta(days=days - 1)
     return clean.filter(F.col("date").between(F.lit(start), F.lit(latest)))
 
@@ -73,9 +78,11 @@ def plan_from_gridded(clean: DataFrame, gridded: DataFrame, weather: DataFrame,
 def prepare_clean(raw: DataFrame, opts: PredictionOptions) -> tuple[DataFrame, g.GridSpec]:
     """Clean (failing when nothing survives), window, and fit or apply the grid."""
     clean = require_rows(clean_detections(raw, opts.box))
+    locations = surviving_locations(raw, opts.box)
     if opts.window_days:
-        clean = latest_window(clean, opts.window_days)
-    grid = opts.grid or g.GridSpec.fit(clean, opts.cell_size, opts.n_regions)
+        clean = latest_window(clean, opts.window_days, locations)
+        locations = latest_window(locations, opts.window_days, locations)
+    grid = opts.grid or g.GridSpec.fit(locations, opts.cell_size, opts.n_regions)
     return clean, grid
 
 
