@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyrogrid.operators import clusters, detections as det, features as feat, grid as g
 from pyrogrid.operators import reports as rep, risk, sketches, weather as wx
 from pyrogrid.plans import learn, map_export, prediction, weather_job
-from pyrogrid.session import read_table, run_dir
+from pyrogrid.session import ensure_checkpoint_dir, read_table, run_dir
 from pyrogrid.sources import detection_files as files, forecasts as fc
 from pyrogrid.sources.keyed_table import KeyedTable
 from pyrogrid.sources.state_severity import scan_state_severity as _scan_states
@@ -187,6 +187,8 @@ def representative_points(spark: SparkSession, root: str) -> DataFrame:
 
 def _boundary_activity(spark: SparkSession, root: str):
     daily, grid = _daily(spark, root)
+    ensure_checkpoint_dir(spark)
+    daily = daily.checkpoint()  # read by three branches of the border exchange
     return daily, grid, feat.boundary_activity(daily, g.boundary_cells(spark, grid))
 
 
@@ -230,6 +232,8 @@ def regional_neighbor_counts(spark: SparkSession, root: str) -> DataFrame:
 def fire_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Connected clusters of burning cells per date."""
     daily, grid = _daily(spark, root)
+    ensure_checkpoint_dir(spark)
+    daily = daily.checkpoint()  # read by every round of label propagation
     return clusters.fire_clusters(daily, grid)
 
 
@@ -498,8 +502,10 @@ def daily_weather_history(spark: SparkSession, root: str) -> DataFrame:
 
 def regional_weather(spark: SparkSession, root: str) -> DataFrame:
     """Daily weather of each fire-active region from its latest good forecast."""
-    gridded, _ = _gridded(spark, root)
-    tables, _, _ = weather_job.run_weather_job(spark, gridded, _responses(spark, root),
+    # Active regions need only where surviving detections lie, not every cleaned column.
+    locations = det.surviving_locations(_raw(spark, root))
+    active = g.assign_cells(locations, g.GridSpec.fit(locations))
+    tables, _, _ = weather_job.run_weather_job(spark, active, _responses(spark, root),
                                                run_dir(spark, "regional_weather"))
     return tables.daily
 

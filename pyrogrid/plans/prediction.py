@@ -11,6 +11,7 @@ after a stop leaves the same outputs.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,9 +22,12 @@ from pyrogrid.operators import grid as g
 from pyrogrid.operators.detections import (DEFAULT_BOX, StudyBox, clean_detections, require_rows,
                                            surviving_locations)
 from pyrogrid.operators.risk import RiskModel, predict
+from pyrogrid.session import ensure_checkpoint_dir
 from pyrogrid.sources.sinks import stage_parquet, write_csv
 from pyrogrid.sources.weather import read_weather_daily
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class PredictionOptions:
@@ -32,6 +36,9 @@ class PredictionOptions:
     ``horizon`` is "observed" (the next date present in the data) or "calendar"
     (date + 1). ``window_days`` keeps only the latest N calendar days of clean
     detections. ``grid`` fixes the grid; by default it is fitted to the data.
+    ``checkpoint_daily`` writes the daily table (small: bounded by burning cells x
+    days) to the checkpoint folder, so the scan, cleaning and aggregation run once
+    for all the branches that read it and survive the loss of an executor.
     """
 
     cell_size: float = g.DEFAULT_CELL_SIZE
@@ -42,6 +49,7 @@ class PredictionOptions:
     window_days: int | None = None
     box: StudyBox | None = DEFAULT_BOX
     grid: g.GridSpec | None = None
+    checkpoint_daily: bool = True
 
 
 @dataclass
@@ -69,8 +77,13 @@ def latest_window(clean: DataFrame, days: int, locations: DataFrame | None = Non
 def plan_from_gridded(clean: DataFrame, gridded: DataFrame, weather: DataFrame, grid: g.GridSpec,
                       opts: PredictionOptions) -> PredictionPlan:
     daily = feat.daily_features(gridded, grid)
+    if opts.checkpoint_daily:
+        ensure_checkpoint_dir(daily.sparkSession)
+        daily = daily.checkpoint()
     neighbors = feat.burning_neighbors(daily, grid)
-    dates = feat.calendar_target_dates(clean) if opts.horizon == "calendar" else feat.target_dates(clean)
+    # Every clean row has a date and a cell, so the daily table holds every observed date;
+    # taking dates from it reuses its shuffle instead of cleaning the detections again.
+    dates = feat.calendar_target_dates(daily) if opts.horizon == "calendar" else feat.target_dates(daily)
     preds = predict(daily, neighbors, dates, weather, grid, opts.model, opts.include_unburned)
     return PredictionPlan(grid, clean, gridded, daily, neighbors, dates, preds)
 
@@ -136,6 +149,7 @@ def run_prediction_job(spark: SparkSession, raw: DataFrame, weather_path: str |
         obs = Observation(name)
         write_csv(df.observe(obs, F.count(F.lit(1)).alias("rows")), f"{out_dir}/{name}")
         counts[name] = obs.get["rows"]
+    log.info("prediction run %s: row counts %s", out_dir, counts)
     return PredictionJobResult(plan, out_dir, counts)
 
 

@@ -8,6 +8,7 @@ rows. The CSV output is replaced only when the new result has rows.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,6 +19,8 @@ from pyrogrid.sources import forecasts as fc
 from pyrogrid.sources.sinks import write_csv
 from pyrogrid.sources.weather import write_weather_csv
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class RegionalWeather:
@@ -45,4 +48,6 @@ def run_weather_job(spark: SparkSession, gridded: DataFrame, responses: DataFram
     hourly_rows = tables.hourly.count()
     written = write_weather_csv(tables.daily, f"{out_dir}/weather_daily")
     counts = {"hourly": hourly_rows, "forecast_errors": err_obs.get["rows"]}
+    log.info("weather run %s: row counts %s; daily weather %s", out_dir, counts,
+             "written" if written else "kept from the previous run (new result empty)")
     return tables, counts, written
