@@ -237,6 +237,17 @@ def fire_clusters(spark: SparkSession, root: str) -> DataFrame:
     return clusters.fire_clusters(daily, grid)
 
 
+def cluster_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per date: number of fire clusters, burning cells, largest clusters and lone cells."""
+    return clusters.cluster_daily_summary(fire_clusters(spark, root))
+
+
+def cell_persistence(spark: SparkSession, root: str) -> DataFrame:
+    """Per cell that ever burned: its longest run of consecutive burning days."""
+    daily, _ = _daily(spark, root)
+    return feat.cell_persistence(daily)
+
+
 def cell_activity_history(spark: SparkSession, root: str) -> DataFrame:
     """Season fire history of every cell that ever burned."""
     daily, _ = _daily(spark, root)

@@ -51,3 +51,13 @@ def fire_clusters(daily: DataFrame, grid: GridSpec) -> DataFrame:
         F.count(F.lit(1)).alias("cluster_cells"), F.sum("hotspot_count").alias("cluster_hotspots"))
     return cells.join(stats, ["date", "cluster_id"]).select(
         "date", "cell_id", "cluster_id", "cluster_cells", "cluster_hotspots")
+
+
+def cluster_daily_summary(clusters: DataFrame) -> DataFrame:
+    """Per date: how many fire clusters burn, the largest by cells and by hotspots, lone cells."""
+    per_cluster = clusters.groupBy("date", "cluster_id").agg(
+        F.first("cluster_cells").alias("cells"), F.first("cluster_hotspots").alias("hotspots"))
+    return per_cluster.groupBy("date").agg(
+        F.count(F.lit(1)).alias("clusters"), F.sum("cells").alias("burning_cells"),
+        F.max("cells").alias("largest_cluster_cells"), F.max("hotspots").alias("largest_cluster_hotspots"),
+        F.count_if(F.col("cells") == 1).alias("single_cell_clusters"))

@@ -163,3 +163,23 @@ def region_daily_summary(gridded: DataFrame) -> DataFrame:
         F.sum("n").alias("detections"), F.count(F.lit(1)).alias("active_cells"),
         F.sum("sum_frp").alias("total_frp"), F.max("max_frp").alias("max_frp"),
         (F.sum("sum_bright") / F.sum("n")).alias("mean_brightness"), F.sum("high").alias("high_conf"))
+
+
+def cell_persistence(daily: DataFrame) -> DataFrame:
+    """Per cell that ever burned: its longest run of consecutive burning days.
+
+    Gaps and islands: within a cell, ``date - row_number`` is constant along a run
+    of consecutive days. The window is partitioned by cell, so one task holds at
+    most one row per calendar day of one cell. Ties go to the earliest run.
+    """
+    w = Window.partitionBy("cell_id").orderBy("date")
+    islands = daily.select("cell_id", "region_id", "date",
+                           F.date_sub("date", F.row_number().over(w)).alias("island"))
+    runs = islands.groupBy("cell_id", "region_id", "island").agg(
+        F.count(F.lit(1)).alias("days"), F.min("date").alias("start"), F.max("date").alias("end"))
+    best = F.max_by(F.struct("days", "start", "end"), F.struct(F.col("days"), -F.datediff("start", F.lit("1970-01-01"))))
+    per_cell = runs.groupBy("cell_id", "region_id").agg(
+        F.sum("days").alias("active_days"), F.count(F.lit(1)).alias("runs"), best.alias("b"))
+    return per_cell.select("cell_id", "region_id", "active_days", "runs",
+                           F.col("b.days").alias("longest_run_days"), F.col("b.start").alias("longest_run_start"),
+                           F.col("b.end").alias("longest_run_end"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 from pyrogrid import catalog
-from pyrogrid.operators.clusters import fire_clusters
+from pyrogrid.operators.clusters import cluster_daily_summary, fire_clusters
 from pyrogrid.operators.grid import GridSpec
 from pyrogrid.plans import map_export
 from pyrogrid.sources.geojson import write_feature_collections, write_features
@@ -53,6 +53,20 @@ def test_clusters_match_union_find(spark):
     assert_same_rows(got, brute_force_clusters(daily.collect(), grid))
 
 
+def test_cluster_summary_matches_union_find(spark):
+    root = data_dir("sf0.001")
+    daily = catalog.daily_features(spark, root)
+    grid = GridSpec.fit(catalog.clean_detections(spark, root))
+    per_date = defaultdict(dict)
+    for d, _cell, cid, cells, hs in brute_force_clusters(daily.collect(), grid):
+        per_date[d][cid] = (cells, hs)
+    expected = [(d, len(cs), sum(c for c, _ in cs.values()), max(c for c, _ in cs.values()),
+                 max(h for _, h in cs.values()), sum(1 for c, _ in cs.values() if c == 1))
+                for d, cs in per_date.items()]
+    got = cluster_daily_summary(fire_clusters(daily, grid)).collect()
+    assert_same_rows(got, expected)
+
+
 def test_geojson_forms_read_back_equal(spark, scratch_dir):
     root = data_dir("sf0.001")
     feats = catalog.prediction_map(spark, root)
