@@ -5,16 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space of any kind (Spark's trim only removes spaces).
-EDGE_WHITESPACE = r"^\s+|\s+$"
 # The ASCII white-space characters, as matched by the regular expression class \s.
 WHITESPACE_CHARS = " \t\n\r\x0b\x0c"
 # Characters a plain decimal number may contain.
 DECIMAL_CHARS = "0123456789+-.eE"
 
-# A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space (space, tab, newline, CR, VT, FF).

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -151,7 +151,3 @@ def run_prediction_job(spark: SparkSession, raw: DataFrame, weather_path: str |
         counts[name] = obs.get["rows"]
     log.info("prediction run %s: row counts %s", out_dir, counts)
     return PredictionJobResult(plan, out_dir, counts)
-
-
-def with_options(opts: PredictionOptions, **changes) -> PredictionOptions:
-    return replace(opts, **changes)

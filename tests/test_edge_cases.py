@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from pyrogrid.functions.time import normalize_acq_time
 from pyrogrid.functions.wind import wind_direction_deg, wind_speed_mph
