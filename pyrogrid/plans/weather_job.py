@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pyrogrid.operators.weather import daily_weather, hourly_weather, latest_fetch_per_region
+from pyrogrid.session import ensure_checkpoint_dir
 from pyrogrid.sources import forecasts as fc
 from pyrogrid.sources.sinks import write_csv
 from pyrogrid.sources.weather import write_weather_csv
@@ -29,9 +30,14 @@ class RegionalWeather:
     daily: DataFrame
 
 
-def regional_weather(gridded: DataFrame, responses: DataFrame) -> RegionalWeather:
+def active_regions(gridded: DataFrame) -> DataFrame:
+    """Regions holding at least one gridded detection (at most one row per region)."""
+    return gridded.select("region_id").distinct()
+
+
+def regional_weather(gridded: DataFrame, responses: DataFrame, active: DataFrame | None = None) -> RegionalWeather:
     """Lazy tables of the weather job: hourly rows, error rows and daily weather."""
-    active = gridded.select("region_id").distinct()
+    active = active_regions(gridded) if active is None else active
     good = fc.good_fetches(responses)
     latest = latest_fetch_per_region(good).join(active, "region_id", "left_semi")
     periods = fc.forecast_periods(responses).join(latest.select("response_id"), "response_id", "left_semi")
@@ -42,7 +48,10 @@ def regional_weather(gridded: DataFrame, responses: DataFrame) -> RegionalWeathe
 def run_weather_job(spark: SparkSession, gridded: DataFrame, responses: DataFrame,
                     out_dir: str) -> tuple[RegionalWeather, dict[str, int], bool]:
     """Write error rows and (when non-empty) daily weather under ``out_dir``; report counts."""
-    tables = regional_weather(gridded, responses)
+    # The job acts several times (errors, counts, weather); the active-region set is
+    # tiny, so it is checkpointed once instead of re-reading the detections each time.
+    ensure_checkpoint_dir(spark)
+    tables = regional_weather(gridded, responses, active_regions(gridded).checkpoint())
     err_obs = Observation("forecast_errors")
     write_csv(tables.errors.observe(err_obs, F.count(F.lit(1)).alias("rows")), f"{out_dir}/forecast_errors")
     hourly_rows = tables.hourly.count()
