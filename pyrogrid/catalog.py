@@ -12,12 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyrogrid.functions.text import strip_ws, with_parsed_doubles
+from pyrogrid.functions.time import with_acq_time_norm
+from pyrogrid.functions.wind import wind_direction_deg, wind_speed_mph
 from pyrogrid.operators import clusters, detections as det, features as feat, grid as g
 from pyrogrid.operators import reports as rep, risk, sketches, weather as wx
 from pyrogrid.plans import learn, map_export, prediction, weather_job
 from pyrogrid.session import ensure_checkpoint_dir, read_table, run_dir
 from pyrogrid.sources import detection_files as files, forecasts as fc
 from pyrogrid.sources.keyed_table import KeyedTable
+from pyrogrid.sources.sinks import stage_parquet
 from pyrogrid.sources.state_severity import scan_state_severity as _scan_states
 from pyrogrid.sources.weather import read_weather_daily
 
@@ -558,3 +562,181 @@ def detection_upsert(spark: SparkSession, root: str) -> DataFrame:
     path = f"{run_dir(spark, 'detection_upsert')}/detections"
     merge_detections(spark, raw, path)
     return read_merged_detections(spark, path, det.clean_detections(raw).columns)
+
+
+# ---------------------------------------------------------------- single operators as jobs
+# Each step of the larger jobs, runnable on its own over the whole landed tables.
+
+def scan_detections(spark: SparkSession, root: str) -> DataFrame:
+    """Raw feed detections as landed, tagged with their feed (source_api)."""
+    return _raw(spark, root)
+
+
+def scan_weather_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Landed daily weather read with the declared schema (empty when the path is missing)."""
+    return read_weather_daily(spark, _weather_path(root))
+
+
+def normalize_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Raw detections with trimmed, lower-cased column names and the required ones checked."""
+    return det.normalize_columns(_raw(spark, root))
+
+
+def coerce_numerics(spark: SparkSession, root: str) -> DataFrame:
+    """Raw detections with every measure read as a finite double (junk becomes NULL)."""
+    return with_parsed_doubles(det.normalize_columns(_raw(spark, root)), det.NUMERIC_COLUMNS)
+
+
+def normalize_confidence(spark: SparkSession, root: str) -> DataFrame:
+    """Raw detections with confidence trimmed and lower-cased ('nan' for NULL)."""
+    raw = det.normalize_columns(_raw(spark, root))
+    return raw.withColumn("confidence", F.coalesce(F.lower(strip_ws("confidence")), F.lit("nan")))
+
+
+def detection_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw detection typed, with its normalised time, naive timestamp and date."""
+    typed = det.typed_detections(_raw(spark, root))
+    return typed.withColumn("date", F.to_date("timestamp"))
+
+
+def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
+    """Typed detections that have a latitude, a longitude and a valid timestamp (any location)."""
+    return det.clean_detections(_raw(spark, root), box=None)
+
+
+def filter_bbox(spark: SparkSession, root: str) -> DataFrame:
+    """Complete detections inside the default study box (inclusive on every side)."""
+    return det.clean_detections(_raw(spark, root))
+
+
+def default_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Clean detections, with missing fire power and brightness as 0.0."""
+    return det.clean_detections(_raw(spark, root))
+
+
+def confidence_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Clean detections with 0/1 high and nominal-or-high confidence flags."""
+    return det.confidence_flags(det.clean_detections(_raw(spark, root)))
+
+
+def tag_regions(spark: SparkSession, root: str) -> DataFrame:
+    """Clean detections tagged with their cell and region."""
+    return assign_cells(spark, root)
+
+
+def _features_with_weather(spark: SparkSession, root: str) -> DataFrame:
+    plan = _plan(spark, root)
+    feats = risk.assemble_features(plan.daily, plan.neighbors, plan.dates, plan.grid)
+    return risk.join_weather(feats, read_weather_daily(spark, _weather_path(root)))
+
+
+def assemble_features(spark: SparkSession, root: str) -> DataFrame:
+    """Burning cells' daily features with neighbour counts and target dates (before weather)."""
+    plan = _plan(spark, root)
+    return risk.assemble_features(plan.daily, plan.neighbors, plan.dates, plan.grid)
+
+
+def join_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Assembled features joined to daily weather on region and target date."""
+    return _features_with_weather(spark, root)
+
+
+def fill_features(spark: SparkSession, root: str) -> DataFrame:
+    """Assembled features with missing neighbour counts and weather as zero."""
+    return _features_with_weather(spark, root)
+
+
+def risk_score(spark: SparkSession, root: str) -> DataFrame:
+    """Filled features with the nine-term risk score."""
+    return _features_with_weather(spark, root).withColumn("score", risk.RiskModel().score())
+
+
+def ignition_label(spark: SparkSession, root: str) -> DataFrame:
+    """Scored features with the 0/1 next-day fire label (score at or above 15)."""
+    model = risk.RiskModel()
+    scored = _features_with_weather(spark, root).withColumn("score", model.score())
+    return scored.withColumn("predicted_fire_next_day", model.label(F.col("score")))
+
+
+def prediction_output(spark: SparkSession, root: str) -> DataFrame:
+    """The 17 prediction columns of the labelled features."""
+    return risk.score_predictions(_features_with_weather(spark, root))
+
+
+def daily_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Daily weather per region and local day from every good forecast's periods."""
+    return wx.daily_weather(hourly_weather(spark, root))
+
+
+def forecast_local_day(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast periods with their instant and local day; unparseable start times dropped."""
+    return hourly_weather(spark, root)
+
+
+def wind_speed(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast periods with wind speed in mph parsed from the text."""
+    return scan_forecast_periods(spark, root).withColumn("wind_speed_mph", wind_speed_mph("wind_speed"))
+
+
+def wind_direction(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast periods with the wind bearing in degrees parsed from the compass point."""
+    return scan_forecast_periods(spark, root).withColumn("wind_dir_deg", wind_direction_deg("wind_direction"))
+
+
+def normalize_acq_time(spark: SparkSession, root: str) -> DataFrame:
+    """Raw detections with the acquisition time normalised to HH:MM."""
+    return with_acq_time_norm(det.normalize_columns(_raw(spark, root)))
+
+
+def parquet_partitioned(spark: SparkSession, root: str) -> DataFrame:
+    """Gridded detections staged as Parquet partitioned by region, read back."""
+    gridded, _ = _gridded(spark, root)
+    path = f"{run_dir(spark, 'parquet_partitioned')}/detections"
+    stage_parquet(gridded, path, ["region_id"])
+    return spark.read.parquet(path)
+
+
+def parquet_topology(spark: SparkSession, root: str) -> DataFrame:
+    """Region, boundary, halo and edge tables staged as Parquet; (table, rows) read back."""
+    _, grid = _fitted(spark, root)
+    out = run_dir(spark, "parquet_topology")
+    prediction.stage_topology(spark, grid, out)
+    return rep.run_counts(spark, {t: spark.read.parquet(f"{out}/{t}") for t in ("regions", "boundary", "halo", "edges")})
+
+
+def csv_results(spark: SparkSession, root: str) -> DataFrame:
+    """Predictions and daily features written as CSV; the prediction CSV read back as text."""
+    job = prediction.run_prediction_job(spark, _raw(spark, root), _weather_path(root),
+                                        run_dir(spark, "csv_results"), stage=False)
+    return spark.read.option("header", True).csv(f"{job.out_dir}/predictions")
+
+
+def csv_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Regional daily weather written as CSV (kept when empty), read back with its schema."""
+    out = run_dir(spark, "csv_weather")
+    locations = det.surviving_locations(_raw(spark, root))
+    active = g.assign_cells(locations, g.GridSpec.fit(locations))
+    weather_job.run_weather_job(spark, active, _responses(spark, root), out)
+    return read_weather_daily(spark, f"{out}/weather_daily")
+
+
+def export_geojson(spark: SparkSession, root: str) -> DataFrame:
+    """Map features written as one GeoJSON Feature per line; the lines read back."""
+    _, out = _map(spark, root)
+    return spark.read.text(f"{out}/features")
+
+
+def export_clean_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The clean CSV copy of the map properties, read back as text."""
+    _, out = _map(spark, root)
+    return spark.read.option("header", True).csv(f"{out}/predictions_clean")
+
+
+def scan_geojson(spark: SparkSession, root: str) -> DataFrame:
+    """Exported map features read back as a flat prediction table."""
+    return scan_prediction_geojson(spark, root)
+
+
+def map_layer(spark: SparkSession, root: str) -> DataFrame:
+    """Values the grid map shows for the default (score) layer."""
+    return cell_map_layer(spark, root)
