@@ -557,10 +557,18 @@ def read_merged_detections(spark: SparkSession, table_path: str, columns: list[s
 
 
 def detection_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Clean detections merged by key, later deliveries replacing earlier ones."""
+    """Clean detections merged by key, later deliveries replacing earlier ones.
+
+    Everything landed before the latest landing day (UTC) is merged first, then that
+    day is merged into the stored table, touching only the dates it carries. Because
+    a merge keeps the greatest row per key, merging day by day gives the same table.
+    """
     raw = _raw(spark, root)
+    day = F.to_date(F.col("landed_at"))
+    last = raw.agg(F.max(day)).first()[0]
     path = f"{run_dir(spark, 'detection_upsert')}/detections"
-    merge_detections(spark, raw, path)
+    merge_detections(spark, raw.filter(day < F.lit(last)), path)
+    merge_detections(spark, raw.filter(day == F.lit(last)), path)
     return read_merged_detections(spark, path, det.clean_detections(raw).columns)
 
 
