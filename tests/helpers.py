@@ -1,4 +1,4 @@
-"""Builders for small raw detection tables."""
+"""Builders for small raw detection tables; every value they produce is made up for tests."""
 
 from __future__ import annotations
 

@@ -24,12 +24,14 @@ TIME_CASES = {
 
 
 def test_acq_time_forms(spark):
+    # Acquisition-time spellings made up for the test, including junk.
     df = spark.createDataFrame([(k,) for k in TIME_CASES], "t string")
     got = {r.t: r.n for r in df.select("t", normalize_acq_time("t").alias("n")).collect()}
     assert got == TIME_CASES
 
 
 def test_cleaning_types_and_drops(spark):
+    # Detections made up for the test, several deliberately corrupted.
     rows = [
         detection(-120.0, 38.0, "2024-07-01", acq_time="930"),
         detection(-125.0, 24.0, " 2024-07-01 ", acq_time="0930"),   # on the box corner: kept
@@ -92,6 +94,8 @@ def test_wind_parsing(spark):
 
 
 def test_files_align_by_header_name(spark):
+    # Landed file lines made up for the test: reordered and padded headers, a blank line,
+    # a short line, a non-detection suffix and a header-only file.
     lines = [
         ("a.csv", 1, "latitude,longitude,acq_date,acq_time,frp"),
         ("a.csv", 2, "38.0,-120.0,2024-07-01,1200,5"),

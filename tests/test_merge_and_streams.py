@@ -19,7 +19,10 @@ T0 = datetime(2024, 7, 1, 6, 0, tzinfo=timezone.utc)
 
 
 def deliveries():
-    """Detections delivered on three landing days, with re-deliveries and exact repeats."""
+    """Detections delivered on three landing days, with re-deliveries and exact repeats.
+
+    All rows are made up for the test; one is deliberately corrupted.
+    """
     rows = []
     for i in range(12):
         lon, lat = -120.0 + 0.1 * i, 38.0 + 0.05 * i

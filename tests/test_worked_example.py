@@ -16,6 +16,7 @@ D1, D3 = "2024-07-01", "2024-07-03"
 
 @pytest.fixture
 def example(spark):
+    # Five detections and one weather row made up for the test, with hand-computed results.
     rows = [
         detection(-120.0, 38.0, D1, confidence="h", frp="40", bright="350"),
         detection(-119.9, 38.1, D1, confidence="n", frp="20", bright="330"),
