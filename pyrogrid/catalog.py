@@ -64,7 +64,9 @@ def _plan(spark: SparkSession, root: str, **opts) -> prediction.PredictionPlan:
 
 def clean_detections(spark: SparkSession, root: str) -> DataFrame:
     """Typed, time-stamped detections inside the study box; fails when none survive."""
-    return det.require_rows(_clean(spark, root))
+    raw = _raw(spark, root)
+    det.require_rows(det.surviving_locations(raw))
+    return det.clean_detections(raw)
 
 
 def acq_time_forms(spark: SparkSession, root: str) -> DataFrame:

@@ -90,8 +90,11 @@ def plan_from_gridded(clean: DataFrame, gridded: DataFrame, weather: DataFrame,
 
 def prepare_clean(raw: DataFrame, opts: PredictionOptions) -> tuple[DataFrame, g.GridSpec]:
     """Clean (failing when nothing survives), window, and fit or apply the grid."""
-    clean = require_rows(clean_detections(raw, opts.box))
+    clean = clean_detections(raw, opts.box)
     locations = surviving_locations(raw, opts.box)
+    if opts.grid is not None:
+        # Fitting a grid fails by itself when nothing survives; a fixed grid needs the check.
+        require_rows(locations)
     if opts.window_days:
         clean = latest_window(clean, opts.window_days, locations)
         locations = latest_window(locations, opts.window_days, locations)
