@@ -133,21 +133,20 @@ def _occurrences(hashes: np.ndarray, first: np.ndarray, index: _Windows) -> tupl
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """(doc_id, n_words, hits, items) for each row of ``docs`` (doc_id, text).
+    """Add ``n_words``, ``hits`` and ``items`` to each row of ``docs`` (text, ...).
 
     Words are runs of ASCII letters and digits and of all characters beyond ASCII, with A-Z
     lower-cased. ``hits`` are the stretches of words, from 0, end exclusive, that windows of
     ``benchmark`` (item_id, text) cover; ``items`` are those windows' item ids as strings, each
     once. Null or empty texts have no words, and such items no windows. An item without an id has
-    the empty string as its id. Repeated rows are judged one by one; other columns are ignored.
+    the empty string as its id. All columns stay; those with the names of added ones are replaced.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
     benchmark = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
     chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + chars // block_chars
-    found = docs.selectExpr("doc_id", "text", "0L n_words", "cast(array() as array<struct<start: bigint, end: bigint>>) hits",
-                            "cast(array() as array<string>) items")
+    found = docs.drop("n_words", "hits", "items").selectExpr(
+        "*", "0L n_words", "cast(array() as array<struct<start: bigint, end: bigint>>) hits", "cast(array() as array<string>) items")
 
     for block in range(blocks):
         items = benchmark.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow().combine_chunks()
@@ -177,16 +176,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
                         for w in np.unique(which[here]):
                             items[row + k].update(ids[i] for i in windows.items[windows.item_first[w] : windows.item_first[w + 1]])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), batch.column("text"), pa.array(n_words, pa.int64()),
+                    [*batch.columns[:-3], pa.array(n_words, pa.int64()),
                      pa.array(hits, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                      pa.array([sorted(x) for x in items], pa.list_(pa.string()))], batch.schema.names)
 
         found = found.mapInArrow(mark, found.schema)
-    return found.drop("text")
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The rows of ``docs`` that contain no window of ``benchmark``; all columns stay."""
-    hit = find_benchmark_passages(docs, benchmark, window).filter(F.size("hits") > 0)
-    hit = hit.select(F.col("doc_id").alias("__hit")).distinct()
-    return docs.join(hit, docs["doc_id"] == hit["__hit"], "left_anti")
+    return found

@@ -188,7 +188,10 @@ def near_duplicate_components(docs: DataFrame, width: int = WIDTH, percent: int
 
 
 def keep_first_of_each(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """The rows of ``docs`` whose document is the first of its component; all columns stay."""
+    """The rows of ``docs`` whose document is the first of its component; all columns stay.
+
+    Rows that repeat a kept ``doc_id``, or have none, stay as well.
+    """
     found = near_duplicate_components(docs, width, percent)
     repeats = found.filter("doc_id <> component_id").select(F.col("doc_id").alias("__repeat")).distinct()
     return docs.join(repeats, docs["doc_id"] == repeats["__repeat"], "left_anti")

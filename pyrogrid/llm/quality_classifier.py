@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from pyrogrid.llm.words import text_chunks
 
@@ -150,9 +151,10 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE
 
 
 def score_quality(docs: DataFrame, model: AttentionModel | None) -> DataFrame:
-    """(doc_id, score) for each row of ``docs`` (doc_id, text): 0 to 1, higher for better documents.
+    """Add ``score`` to each row of ``docs`` (text, ...): 0 to 1, higher for better documents.
 
-    Null and empty texts are one empty passage. Without a model, every score is 0.5.
+    Null and empty texts are one empty passage. Without a model, every score is 0.5. All columns
+    stay; one named ``score`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -162,14 +164,8 @@ def score_quality(docs: DataFrame, model: AttentionModel | None) -> DataFrame:
             for _, _, data, offsets in text_chunks(batch.column("text")):
                 bags = passage_features(data, offsets)
                 scores.append(shared.value.predict(*bags) if shared.value else np.full(len(offsets) - 1, 0.5))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.concatenate(scores), pa.float64())], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(np.concatenate(scores), pa.float64())], [*batch.schema.names, "score"])
 
-    docs = docs.select("doc_id", "text")
-    return docs.mapInArrow(score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
-
-
-def drop_low_quality(docs: DataFrame, labels: DataFrame, least: float) -> DataFrame:
-    """The rows of ``docs`` whose document scores ``least`` or more; all columns stay."""
-    low = score_quality(docs, train_quality_model(docs, labels)).filter(F.col("score") < least)
-    low = low.select(F.col("doc_id").alias("__low")).distinct()
-    return docs.join(low, docs["doc_id"] == low["__low"], "left_anti")
+    docs = docs.drop("score")
+    return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField("score", DoubleType())]))
