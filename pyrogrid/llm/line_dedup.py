@@ -7,7 +7,8 @@ key, only the earliest line matters.
 
 Most lines have no near line, and need no variants. One edit leaves the first or the last half of a
 line as it was, so halves are counted first, in a table of fixed size, and only lines with a half
-that occurs elsewhere go on. That leaves out none, as the table never counts too low.
+that occurs elsewhere go on. Their keys are counted in the same way before any becomes a row. That
+leaves out no near line, as the tables never count too low.
 """
 
 from __future__ import annotations
@@ -57,15 +58,25 @@ class _Lines:
                       mix(self.part(end - size, end) * np.uint64(2) - size.astype(np.uint64))]
         return found
 
-    def without_one(self, line: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of a line without each of its words; with the word's place, and without."""
-        first, length = int(self.first[line]), int(self.length[line])
-        at = np.arange(first, first + length)
+    def near_keys(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Line, key and role of every key that near lines share.
+
+        Keys of role 0 are a line without one word, together with its place; lines that have one in
+        common differ in that word. Role 1 is a whole line, and role 2 a line without one word
+        wherever it stood; one of each makes the second line a word longer.
+        """
+        long = np.flatnonzero(self.length >= NEAR_WORDS)
+        line = np.repeat(long, self.length[long])
+        first, length = self.first[line], self.length[line]
+        place = np.arange(len(line)) - np.repeat(np.cumsum(self.length[long]) - self.length[long], self.length[long])
+        rest = self.sums[first + place] - self.sums[first]
         inverse = powers(len(self.sums) + 1, inverse=True)
-        left = (self.sums[at] - self.sums[first]) * inverse[first]
-        right = (self.sums[first + length] - self.sums[at + 1]) * inverse[first + 1]
-        rest = left + right + np.uint64(length - 1)
-        return mix(mix(rest) + _SAME_PLACE * np.arange(1, length + 1, dtype=np.uint64)), mix(rest)
+        rest = rest * inverse[first] + (self.sums[first + length] - self.sums[first + place + 1]) * inverse[first + 1]
+        less = mix(rest + (length - 1).astype(np.uint64))
+        same = mix(less + _SAME_PLACE * (place + 1).astype(np.uint64))
+        every = np.arange(len(self.length))
+        return (np.concatenate([line, every, line]), np.concatenate([same, self.whole(), less]),
+                np.repeat(np.arange(3, dtype=np.int32), [len(line), len(every), len(line)]))
 
 
 def _find_lines(data: np.ndarray, offsets: np.ndarray) -> _Lines:
@@ -131,34 +142,45 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                 lines = _find_lines(data, offsets)
                 shared = np.flatnonzero(np.max([classes_of(table.value, h) for h in lines.halves()], axis=0) > 1)
                 whole = lines.whole().view(np.int64)[shared].tolist()
-                texts, same, less = [None] * len(shared), [None] * len(shared), [None] * len(shared)
+                texts = [None] * len(shared)
                 for k, (line, key) in enumerate(zip(shared.tolist(), whole, strict=True)):
-                    if key in seen:  # equal lines have equal variants
+                    if key in seen:
                         continue
                     seen.add(key)
                     at = lines.row[line]
                     text = data[offsets[at] : offsets[at + 1]].tobytes().split(b"\n", lines.number[line] + 1)[lines.number[line]]
                     texts[k] = text.decode()
-                    if lines.length[line] >= NEAR_WORDS:
-                        same[k], less[k] = (x.view(np.int64) for x in lines.without_one(line))
                 rows = pa.array(lines.row[shared] + row)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(rows), batch.column("version").take(rows), pa.array(lines.number[shared], pa.int32()),
-                     pa.array(whole, pa.int64()), pa.array(texts, pa.string()), pa.array(same, pa.list_(pa.int64())), pa.array(less, pa.list_(pa.int64()))],
-                    ["doc_id", "version", "line", "whole", "text", "same", "less"])
+                     pa.array(whole, pa.int64()), pa.array(texts, pa.string())],
+                    ["doc_id", "version", "line", "whole", "text"])
 
     lines = docs.filter("doc_id is not null").mapInArrow(
-        emit, "doc_id bigint, version bigint, line int, whole bigint, text string, same array<bigint>, less array<bigint>").checkpoint()
+        emit, "doc_id bigint, version bigint, line int, whole bigint, text string").checkpoint()
 
     # Equal lines are one from here on, which stands where the first of them does.
     earliest = lines.groupBy("whole").agg(F.min(F.struct("doc_id", "version", "line")).alias("first"))
     distinct = lines.filter("text is not null").dropDuplicates(["whole"]).join(earliest, "whole").checkpoint()
 
-    # Keys of role 0 make lines near each other; roles 1 and 2 are whole lines and those less a word.
-    keys = F.concat(F.transform(F.coalesce("same", F.array().cast("array<bigint>")), lambda k: F.struct(k.alias("key"), F.lit(0).alias("role"))),
-                    F.array(F.struct(F.col("whole").alias("key"), F.lit(1).alias("role"))),
-                    F.transform(F.coalesce("less", F.array().cast("array<bigint>")), lambda k: F.struct(k.alias("key"), F.lit(2).alias("role"))))
-    keyed = distinct.select("whole", "first", F.explode(keys).alias("k")).select("whole", "first", "k.*")
+    def all_keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for _, _, data, offsets in text_chunks(batch.column("text")):
+            yield _find_lines(data, offsets).near_keys()[1]
+
+    key_table = count_classes(distinct.select("text"), all_keys)
+
+    def emit_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, _, data, offsets in text_chunks(batch.column("text")):
+                lines = _find_lines(data, offsets)
+                line, keys, roles = lines.near_keys()
+                shared = classes_of(key_table.value, keys) > 1
+                rows = batch.select(["whole", "first"]).take(pa.array(lines.row[line[shared]] + row))
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, pa.array(keys[shared].view(np.int64)), pa.array(roles[shared])], ["whole", "first", "key", "role"])
+
+    keyed = distinct.select("whole", "first", "text").mapInArrow(
+        emit_keys, "whole bigint, first struct<doc_id: bigint, version: bigint, line: int>, key bigint, role int")
     entry = F.struct("first", "whole")
     firsts = keyed.groupBy("key").agg(
         F.min("whole").alias("low"), F.max("whole").alias("high"), *[F.min(F.when(F.col("role") == r, entry)).alias(f"of_{r}") for r in range(3)])
