@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from pyrogrid.llm.words import mix
+
 #: log2 of the table's slots, a byte each.
 SLOT_BITS = 25
 #: Keys that a task gathers before it writes them out.
@@ -86,3 +88,21 @@ def count_classes(
 def classes_of(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The class of each key, or more where another key shares its slot."""
     return table[keys >> np.uint64(65 - len(table).bit_length())]
+
+
+def keep_members(frame: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Drop most rows of ``frame`` whose ``column`` isn't among the only column of ``keys``, both bigint.
+
+    None that belongs is lost, so an inner join after this has the same result and shuffles less.
+    """
+
+    def hashes(batch: pa.RecordBatch) -> np.ndarray:
+        return mix(batch.column(column).to_numpy().view(np.uint64))
+
+    table = count_classes(keys.toDF(column), lambda batch: iter([hashes(batch)]), slot_bits=22)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(classes_of(table.value, hashes(batch)) > 0))
+
+    return frame.mapInArrow(keep, frame.schema)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pyrogrid.llm.key_counts import classes_of, count_classes
+from pyrogrid.llm.key_counts import classes_of, count_classes, keep_members
 from pyrogrid.llm.words import SPACED, find_words, mix, powers, text_chunks
 from pyrogrid.session import ensure_checkpoint_dir
 
@@ -187,9 +187,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     near = keyed.join(firsts.filter("low < high").drop("low", "high"), "key")
     near = near.withColumn("near", F.when(F.col("role") == 0, F.col("of_0")).when(F.col("role") == 1, F.col("of_2")).otherwise(F.col("of_1")))
     near = near.filter("near.first < first").groupBy("whole").agg(F.min("near").alias("near"))
-    near = near.select("whole", "near.first", F.col("near.whole").alias("near_whole"))
-    pairs = near.join(distinct.select("whole", "text"), "whole").join(
-        distinct.select(F.col("whole").alias("near_whole"), F.col("text").alias("near_text")), "near_whole")
+    near = near.select("whole", "near.first", F.col("near.whole").alias("near_whole")).checkpoint()
+    texts = keep_members(distinct.select("whole", "text"), "whole", near.select("whole").unionAll(near.select("near_whole")))
+    pairs = near.join(texts, "whole").join(texts.select(F.col("whole").alias("near_whole"), F.col("text").alias("near_text")), "near_whole")
     near = _near_pairs(pairs.select("whole", "first", "text", "near_text")).select("whole", F.col("first").alias("near"))
 
     repeats = lines.select("doc_id", "version", "line", "whole").join(earliest, "whole").join(near, "whole", "left")
