@@ -1,14 +1,14 @@
 """Byte-level BPE: encode whole texts to token ids by a rank file, and decode them again.
 
-A task splits its texts into pieces and encodes each distinct piece once. Pieces of similar length
-are the rows of a padded matrix of token ids. In each round every row merges its leftmost pair of
+A task cuts its texts into units at spaces, and splits and encodes each distinct unit once. Pieces of
+similar length are the rows of a padded matrix of token ids. In each round every row merges its leftmost pair of
 the lowest rank and closes the gap; rows without a pair that merges leave the matrix.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 #: How texts are split before merging; no token crosses a piece. Part of the vocabulary's format.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Characters of text encoded at once, and distinct pieces that a task remembers.
+#: Characters of text encoded at once, and distinct units of text that a task remembers.
 CHARS_AT_ONCE = 2_000_000
-KNOWN_PIECES = 500_000
+KNOWN_UNITS = 500_000
 #: Pieces of more bytes are merged alone, so that one of them does not widen a matrix.
 LONG_PIECE = 64
 
@@ -140,10 +140,25 @@ class BytePairMerges:
         return ids
 
 
+#: White space next to a space, where a text can't be cut: both may belong to one piece.
+_SPACES = [chr(c) for c in range(0x3001) if regex.match(r"\s", chr(c))]
+_JOINED = [pair for c in _SPACES if c.isascii() for pair in {c + " ", " " + c}]
+_JOINED_BEYOND_ASCII = [pair for c in _SPACES if not c.isascii() for pair in (c + " ", " " + c)]
+
+
+def cut_at_spaces(text: str, split: Callable[[str], list[str]]) -> list[str]:
+    """Units of ``text`` that ``split`` takes to the same pieces as the whole: words with the space before them."""
+    joined = _JOINED if text.isascii() else _JOINED + _JOINED_BEYOND_ASCII
+    if text[:1] == " " or text[-1:] == " " or "\0" in text or any(pair in text for pair in joined):
+        return split(text)
+    return text.replace(" ", "\0 ").split("\0")
+
+
 def encode_texts(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """(doc_id, ids) for each row of ``docs`` (doc_id, text): the whole text's token ids.
 
-    ``ranks_file`` holds lines of a base64 token and its rank. Strings of special tokens are ordinary
+    ``ranks_file`` holds lines of a base64 token and its rank; ``pattern`` splits texts like
+    :data:`SPLIT_PATTERN`, at least before a space between two words. Strings of special tokens are ordinary
     text. Null and empty texts have no ids. Other columns are ignored.
     """
     merges = docs.sparkSession.sparkContext.broadcast(BytePairMerges.from_file(ranks_file))
@@ -151,22 +166,29 @@ def encode_texts(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN)
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(pattern).findall
         known: dict[str, bytes] = {}
+
+        def learn(units: set[str]) -> None:
+            pieces = {unit: split(unit) for unit in units}
+            distinct = list(set().union(*pieces.values()))
+            ids = dict(zip(distinct, merges.value.encode_pieces([p.encode() for p in distinct]), strict=True))
+            known.update((unit, b"".join(map(ids.__getitem__, found))) for unit, found in pieces.items())
+
         for batch in batches:
             texts = batch.column("text")
             row = 0
             while row < len(batch):
-                first, size, pieces = row, 0, []
+                first, size, units = row, 0, []
                 while row < len(batch) and (not size or size < CHARS_AT_ONCE):
                     text = texts[row].as_py() or ""
-                    pieces.append(split(text))
+                    units.append(cut_at_spaces(text, split))
                     size += len(text)
                     row += 1
-                new = list(set().union(*pieces).difference(known))
-                if len(known) + len(new) > KNOWN_PIECES:
-                    known = {}
-                    new = list(set().union(*pieces))
-                known.update(zip(new, merges.value.encode_pieces([p.encode() for p in new]), strict=True))
-                ids = [b"".join(map(known.__getitem__, p)) for p in pieces]
+                new = set().union(*units).difference(known)
+                if len(known) + len(new) > KNOWN_UNITS:
+                    known.clear()
+                    new = set().union(*units)
+                learn(new)
+                ids = [b"".join(map(known.__getitem__, u)) for u in units]
                 offsets = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
                 values = pa.array(np.frombuffer(b"".join(ids), np.int32))
                 yield pa.RecordBatch.from_arrays(
@@ -186,7 +208,7 @@ def decode_ids(encoded: DataFrame, ranks_file: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = merges.value.__getitem__
         for batch in batches:
-            data = [b"".join(map(token, x.values.to_pylist())) if x.is_valid else b"" for x in batch.column("ids")]
+            data = [b"".join(map(token, x.values.to_numpy().tolist())) if x.is_valid else b"" for x in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], [*batch.schema.names, "data"])
 
     encoded = encoded.select("doc_id", "ids")

@@ -44,7 +44,7 @@ LEAST_SCORE = 0.6
 
 def name_score(name: str) -> float:
     """0 to 1: the parts of ``name``, as in ``db_password`` or ``apiKey``, taken together."""
-    miss = 1.0
+    miss = 1 - SENSITIVE.get(re.sub("[^a-z]", "", name.lower()), 0.0)
     for part in _PARTS.findall(name):
         miss *= 1 - SENSITIVE.get(part.lower(), 0.0)
     return 1 - miss
