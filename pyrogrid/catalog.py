@@ -3,8 +3,9 @@
 Every function takes a SparkSession and ``root``, the folder holding the landed
 Parquet tables (``fire_detections``, ``detection_files``, ``forecast_responses``,
 ``weather_daily``, ``state_severity``), and returns the job's result as a
-DataFrame. Jobs that write outputs (staged tables, CSV, GeoJSON) put them in a
-fresh run folder under the session's ``spark.checkpoint.dir``.
+DataFrame. Jobs that write outputs (staged tables, CSV, GeoJSON) put them under the
+session's ``spark.checkpoint.dir``, in one folder for each job and root that a rerun
+replaces; what reads the exported map uses the stored one.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyrogrid.functions.wind import wind_direction_deg, wind_speed_mph
 from pyrogrid.operators import clusters, detections as det, features as feat, grid as g
 from pyrogrid.operators import reports as rep, risk, sketches, weather as wx
 from pyrogrid.plans import learn, map_export, prediction, weather_job
-from pyrogrid.session import ensure_checkpoint_dir, read_table, run_dir
+from pyrogrid.session import ensure_checkpoint_dir, output_dir, read_table, run_dir
 from pyrogrid.sources import detection_files as files, forecasts as fc
 from pyrogrid.sources.keyed_table import KeyedTable
 from pyrogrid.sources.sinks import stage_parquet
@@ -29,7 +30,7 @@ from pyrogrid.sources.weather import read_weather_daily
 # ---------------------------------------------------------------- shared inputs
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "fire_detections", spread=True)
+    return read_table(spark, root, "fire_detections")
 
 
 def _weather_path(root: str) -> str:
@@ -289,15 +290,15 @@ def heavy_hitter_cells(spark: SparkSession, root: str) -> DataFrame:
 def predict_next_day(spark: SparkSession, root: str) -> DataFrame:
     """Next-observed-day risk of every burning cell, with staging and CSV outputs."""
     job = prediction.run_prediction_job(spark, _raw(spark, root), _weather_path(root),
-                                        run_dir(spark, "predict_next_day"))
+                                        output_dir(spark, "predict_next_day", root))
     return job.predictions
 
 
 def predict_next_day_from_files(spark: SparkSession, root: str) -> DataFrame:
     """Next-day prediction on detections read from landed files."""
-    raw = files.scan_detection_files(read_table(spark, root, "detection_files", spread=True))
+    raw = files.scan_detection_files(read_table(spark, root, "detection_files"))
     job = prediction.run_prediction_job(spark, raw, _weather_path(root),
-                                        run_dir(spark, "predict_next_day_from_files"), stage=False)
+                                        output_dir(spark, "predict_next_day_from_files", root), stage=False)
     return job.predictions
 
 
@@ -305,7 +306,7 @@ def realtime_window_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Prediction over the latest three days of detections, replacing earlier output."""
     opts = prediction.PredictionOptions(window_days=3)
     job = prediction.run_prediction_job(spark, _raw(spark, root), _weather_path(root),
-                                        run_dir(spark, "realtime_window_refresh"), opts, stage=False)
+                                        output_dir(spark, "realtime_window_refresh", root), opts, stage=False)
     return job.predictions
 
 
@@ -320,7 +321,7 @@ def unburned_cell_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_risk(spark: SparkSession, root: str) -> DataFrame:
-    """Predictions with the weather and fire parts of their score split out."""
+    """The weather part of each prediction's score."""
     return risk.weather_risk(_plan(spark, root).predictions)
 
 
@@ -353,31 +354,33 @@ def weather_coverage(spark: SparkSession, root: str) -> DataFrame:
 def learn_risk_weights(spark: SparkSession, root: str) -> DataFrame:
     """Risk weights and threshold fitted to observed next-day fire, with held-out quality."""
     plan = _plan(spark, root)
-    feats = risk.join_weather(risk.assemble_features(plan.daily, plan.neighbors, plan.dates, plan.grid),
-                              read_weather_daily(spark, _weather_path(root)))
+    feats = risk.assemble_features(plan.daily, plan.neighbors, plan.dates, plan.grid)
+    feats = risk.fill_weather(risk.join_weather(feats, read_weather_daily(spark, _weather_path(root))))
     _, table = learn.fit_risk_weights(learn.training_rows(feats, plan.daily))
     return table
 
 
 # ---------------------------------------------------------------- map export and dashboard
 
-def _map(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
+def prediction_map(spark: SparkSession, root: str) -> DataFrame:
+    """Predictions as cell polygons, exported as GeoJSON features and clean CSV."""
     plan = _plan(spark, root)
     features = map_export.map_features(plan.predictions, plan.grid)
-    out = run_dir(spark, "prediction_map")
-    map_export.export_map(features, out)
-    return features, out
+    map_export.export_map(features, output_dir(spark, "prediction_map", root))
+    return features
 
 
-def prediction_map(spark: SparkSession, root: str) -> DataFrame:
-    """Predictions as cell polygons, exported as GeoJSON features and clean CSV."""
-    return _map(spark, root)[0]
+def _exported_map(spark: SparkSession, root: str) -> str:
+    """Folder of the stored map export; it is only built where there is none."""
+    out = output_dir(spark, "prediction_map", root)
+    if not map_export.is_exported(spark, out):
+        prediction_map(spark, root)
+    return out
 
 
 def scan_prediction_geojson(spark: SparkSession, root: str) -> DataFrame:
     """Exported map features read back as a flat prediction table."""
-    _, out = _map(spark, root)
-    return map_export.scan_prediction_geojson(spark, f"{out}/features")
+    return map_export.scan_prediction_geojson(spark, f"{_exported_map(spark, root)}/features")
 
 
 def filter_min_score(spark: SparkSession, root: str) -> DataFrame:
@@ -448,12 +451,12 @@ def state_map_layer(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_detection_files(spark: SparkSession, root: str) -> DataFrame:
     """Landed detection files read into one raw table aligned by column name."""
-    return files.scan_detection_files(read_table(spark, root, "detection_files", spread=True))
+    return files.scan_detection_files(read_table(spark, root, "detection_files"))
 
 
 def validate_detection_files(spark: SparkSession, root: str) -> DataFrame:
     """Header and size check of every landed file."""
-    return files.validate_detection_files(read_table(spark, root, "detection_files", spread=True))
+    return files.validate_detection_files(read_table(spark, root, "detection_files"))
 
 
 # ---------------------------------------------------------------- forecasts and weather
@@ -523,7 +526,7 @@ def regional_weather(spark: SparkSession, root: str) -> DataFrame:
     locations = det.surviving_locations(_raw(spark, root))
     active = g.assign_cells(locations, g.GridSpec.fit(locations))
     tables, _, _ = weather_job.run_weather_job(spark, active, _responses(spark, root),
-                                               run_dir(spark, "regional_weather"))
+                                               output_dir(spark, "regional_weather", root))
     return tables.daily
 
 
@@ -637,7 +640,7 @@ def tag_regions(spark: SparkSession, root: str) -> DataFrame:
 def _features_with_weather(spark: SparkSession, root: str) -> DataFrame:
     plan = _plan(spark, root)
     feats = risk.assemble_features(plan.daily, plan.neighbors, plan.dates, plan.grid)
-    return risk.join_weather(feats, read_weather_daily(spark, _weather_path(root)))
+    return risk.fill_weather(risk.join_weather(feats, read_weather_daily(spark, _weather_path(root))))
 
 
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
@@ -647,8 +650,8 @@ def assemble_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_weather(spark: SparkSession, root: str) -> DataFrame:
-    """Assembled features joined to daily weather on region and target date."""
-    return _features_with_weather(spark, root)
+    """Assembled features joined to daily weather on region and target date; missing weather is NULL."""
+    return risk.join_weather(assemble_features(spark, root), read_weather_daily(spark, _weather_path(root)))
 
 
 def fill_features(spark: SparkSession, root: str) -> DataFrame:
@@ -701,7 +704,7 @@ def normalize_acq_time(spark: SparkSession, root: str) -> DataFrame:
 def parquet_partitioned(spark: SparkSession, root: str) -> DataFrame:
     """Gridded detections staged as Parquet partitioned by region, read back."""
     gridded, _ = _gridded(spark, root)
-    path = f"{run_dir(spark, 'parquet_partitioned')}/detections"
+    path = f"{output_dir(spark, 'parquet_partitioned', root)}/detections"
     stage_parquet(gridded, path, ["region_id"])
     return spark.read.parquet(path)
 
@@ -709,7 +712,7 @@ def parquet_partitioned(spark: SparkSession, root: str) -> DataFrame:
 def parquet_topology(spark: SparkSession, root: str) -> DataFrame:
     """Region, boundary, halo and edge tables staged as Parquet; (table, rows) read back."""
     _, grid = _fitted(spark, root)
-    out = run_dir(spark, "parquet_topology")
+    out = output_dir(spark, "parquet_topology", root)
     prediction.stage_topology(spark, grid, out)
     return rep.run_counts(spark, {t: spark.read.parquet(f"{out}/{t}") for t in ("regions", "boundary", "halo", "edges")})
 
@@ -717,13 +720,13 @@ def parquet_topology(spark: SparkSession, root: str) -> DataFrame:
 def csv_results(spark: SparkSession, root: str) -> DataFrame:
     """Predictions and daily features written as CSV; the prediction CSV read back as text."""
     job = prediction.run_prediction_job(spark, _raw(spark, root), _weather_path(root),
-                                        run_dir(spark, "csv_results"), stage=False)
+                                        output_dir(spark, "csv_results", root), stage=False)
     return spark.read.option("header", True).csv(f"{job.out_dir}/predictions")
 
 
 def csv_weather(spark: SparkSession, root: str) -> DataFrame:
     """Regional daily weather written as CSV (kept when empty), read back with its schema."""
-    out = run_dir(spark, "csv_weather")
+    out = output_dir(spark, "regional_weather", root)
     locations = det.surviving_locations(_raw(spark, root))
     active = g.assign_cells(locations, g.GridSpec.fit(locations))
     weather_job.run_weather_job(spark, active, _responses(spark, root), out)
@@ -732,14 +735,12 @@ def csv_weather(spark: SparkSession, root: str) -> DataFrame:
 
 def export_geojson(spark: SparkSession, root: str) -> DataFrame:
     """Map features written as one GeoJSON Feature per line; the lines read back."""
-    _, out = _map(spark, root)
-    return spark.read.text(f"{out}/features")
+    return spark.read.text(f"{_exported_map(spark, root)}/features")
 
 
 def export_clean_csv(spark: SparkSession, root: str) -> DataFrame:
     """The clean CSV copy of the map properties, read back as text."""
-    _, out = _map(spark, root)
-    return spark.read.option("header", True).csv(f"{out}/predictions_clean")
+    return spark.read.option("header", True).csv(f"{_exported_map(spark, root)}/predictions_clean")
 
 
 def scan_geojson(spark: SparkSession, root: str) -> DataFrame:

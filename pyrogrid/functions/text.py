@@ -51,8 +51,3 @@ def with_parsed_doubles(df, columns: list[str]):
     step = df.select(*[strip_ws(c).alias(c) if c in present else F.col(c) for c in df.columns])
     step = step.select(*[decimal_or_null(F.col(c)).alias(c) if c in present else F.col(c) for c in step.columns])
     return step.select(*[finite_or_null(F.col(c)).alias(c) if c in present else F.col(c) for c in step.columns])
-
-
-def lpad_keep(c: Column, width: int, pad: str = "0") -> Column:
-    """Left-pad to ``width`` without truncating longer text (Spark's lpad truncates)."""
-    return F.lpad(c, F.greatest(F.lit(width), F.length(c)), F.lit(pad))

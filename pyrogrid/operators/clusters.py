@@ -23,12 +23,12 @@ def active_edges(daily: DataFrame, grid: GridSpec) -> DataFrame:
     return cand.join(cells.select("date", F.col("cell_id").alias("nbr")), ["date", "nbr"], "left_semi")
 
 
-def component_labels(daily: DataFrame, grid: GridSpec, max_rounds: int = 10_000) -> DataFrame:
+def component_labels(daily: DataFrame, grid: GridSpec) -> DataFrame:
     """(date, cell_id, cluster_id): the least cell id of each cell's component that date."""
     ensure_checkpoint_dir(daily.sparkSession)
     edges = active_edges(daily, grid).checkpoint()
     labels = daily.select("date", "cell_id", F.col("cell_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:  # labels only fall, so this ends
         nl = labels.select("date", F.col("cell_id").alias("nbr"), F.col("label").alias("nl"))
         nb_min = edges.join(nl, ["date", "nbr"]).groupBy("date", "cell_id").agg(F.min("nl").alias("nl"))
         step = labels.join(nb_min, ["date", "cell_id"], "left").select(

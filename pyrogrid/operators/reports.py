@@ -18,8 +18,8 @@ from pyrogrid.sources.state_severity import SEVERITY_CLASSES
 
 
 def filter_severity(states: DataFrame, classes: list[str] | None = None) -> DataFrame:
-    """States whose (known) class is among ``classes``; default all four. NULL never passes."""
-    return states.filter(F.col("severity_class").isin(*(classes or SEVERITY_CLASSES)))
+    """States whose (known) class is among ``classes``; default all four. NULL never passes, and an empty list lets none pass."""
+    return states.filter(F.col("severity_class").isin(*(SEVERITY_CLASSES if classes is None else classes)))
 
 
 def _top_key() -> Column:

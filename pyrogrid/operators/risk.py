@@ -86,15 +86,18 @@ def assemble_features(daily: DataFrame, neighbors: DataFrame, dates: DataFrame,
 
 
 def join_weather(features: DataFrame, weather: DataFrame) -> DataFrame:
-    """Left join daily weather on (region_id, target_date); missing values become 0.0.
+    """Left join daily weather on (region_id, target_date); missing weather stays NULL.
 
     Every matching weather row gives its own output row, as landed weather may
     repeat a region-day.
     """
     w = weather.select("region_id", F.col("date").alias("target_date"), *WEATHER_COLUMNS)
-    joined = features.join(w, ["region_id", "target_date"], "left")
-    return joined.select(*[c for c in joined.columns if c not in WEATHER_COLUMNS],
-                         *[zero_missing(c) for c in WEATHER_COLUMNS])
+    return features.join(w, ["region_id", "target_date"], "left")
+
+
+def fill_weather(features: DataFrame) -> DataFrame:
+    """Missing weather, NULL or NaN, as 0.0."""
+    return features.select(*[zero_missing(c) if c in WEATHER_COLUMNS else c for c in features.columns])
 
 
 def score_predictions(features: DataFrame, model: RiskModel = RiskModel()) -> DataFrame:
@@ -108,16 +111,15 @@ def predict(daily: DataFrame, neighbors: DataFrame, dates: DataFrame, weather: D
             grid: GridSpec, model: RiskModel = RiskModel(), include_unburned: bool = False) -> DataFrame:
     """Daily features, neighbours, target dates and weather to scored predictions."""
     feats = assemble_features(daily, neighbors, dates, grid, include_unburned)
-    return score_predictions(join_weather(feats, weather), model)
+    return score_predictions(fill_weather(join_weather(feats, weather)), model)
 
 
 def weather_risk(predictions: DataFrame, model: RiskModel = RiskModel()) -> DataFrame:
-    """Split each prediction's score into its weather part and its fire part."""
+    """The part of each prediction's score that comes from the weather."""
     weather_terms = [c for c, _ in model.weights if c in WEATHER_COLUMNS]
     w = dict(model.weights)
     weather_part = reduce(lambda a, b: a + b, [F.lit(float(w[c])) * F.col(c) for c in weather_terms])
-    return predictions.select("*", weather_part.alias("weather_risk"),
-                              (F.col("score") - weather_part).alias("fire_risk"))
+    return predictions.select("date", "target_date", "region_id", "cell_id", weather_part.alias("weather_risk"))
 
 
 def actual_fire_next_day(predictions: DataFrame, daily: DataFrame) -> DataFrame:

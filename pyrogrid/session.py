@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
-    """Read the Parquet table ``name`` stored under the warehouse folder ``root``.
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read the Parquet table ``name`` stored under the warehouse folder ``root``."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
-    With ``spread``, a table that scans into fewer partitions than the session's
-    default parallelism (a few large row groups) is redistributed round-robin so
-    CPU-heavy narrow work (text cleaning) uses every core. A table landed as many
-    files already has enough partitions and is read as is.
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a Parquet table; a missing path or a folder without data files doesn't.
+
+    Any other failure to read it is raised, so that a table in trouble is never taken for a new one.
     """
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -42,6 +47,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/pyrogrid-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def output_dir(spark: SparkSession, job: str, root: str) -> str:
+    """The folder of ``job``'s output for the tables in ``root``: the same in every run, which replaces it."""
+    of_root = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/pyrogrid-output/{of_root}/{job}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point RDD/DataFrame checkpoints at ``spark.checkpoint.dir`` when not yet set."""
     if spark.sparkContext.getCheckpointDir() is None:

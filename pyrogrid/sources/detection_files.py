@@ -8,7 +8,7 @@ headers are one row per file, joined to the data lines on ``file_path``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pyrogrid.functions.text import strip_ws
@@ -68,6 +68,21 @@ def scan_detection_files(lines: DataFrame, check: bool = True) -> DataFrame:
                        *[field(c) for c in FILE_DETECTION_COLUMNS])
 
 
+def read_detection_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw detection rows of every ``.csv`` and ``.txt`` file in ``folder``, aligned by column name.
+
+    Like :func:`scan_detection_files`, without ``file_path`` and ``line_no``. Large files are split
+    among tasks; a file's header is the first line of its first part.
+    """
+    suffixes = ",".join(s.lstrip(".") for s in DETECTION_FILE_SUFFIXES)
+    text = spark.read.option("pathGlobFilter", f"*.{{{suffixes}}}").text(folder)
+    lines = text.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"),
+                        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"))
+    heads = lines.groupBy("file_path").agg(F.min("place").alias("head"))
+    line_no = F.when(F.col("place") == F.col("head"), 1).otherwise(2)  # only the header's number matters
+    return scan_detection_files(lines.join(heads, "file_path").select("file_path", line_no.alias("line_no"), "line")).drop("file_path", "line_no")
+
+
 def validate_detection_files(lines: DataFrame) -> DataFrame:
     """Per landed file: suffix check, normalised header, missing required columns, data lines.
 
