@@ -100,4 +100,6 @@ def find_licenses(
         F.sort_array(F.collect_list(F.struct("first", "label", "phrase", "share"))).alias("spans"))
     sizes = docs.select("doc_id", "version", F.size(found).cast("long").alias("n_words"))
     none = F.expr("cast(array() as array<struct<first: int, label: string, phrase: boolean, share: double>>)")
-    return sizes.join(spans, ["doc_id", "version"], "left").select("doc_id", "n_words", F.coalesce("spans", none).alias("spans"))
+    spans = spans.select(F.col("doc_id").alias("__doc"), F.col("version").alias("__version"), "spans")
+    same = F.col("doc_id").eqNullSafe(F.col("__doc")) & (F.col("version") == F.col("__version"))
+    return sizes.join(spans, same, "left").select("doc_id", "n_words", F.coalesce("spans", none).alias("spans"))

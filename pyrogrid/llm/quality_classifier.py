@@ -126,8 +126,8 @@ def held_out(doc_id: Column) -> Column:
 def train_quality_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCS) -> AttentionModel | None:
     """Learn from ``labels`` (doc_id, quality) of documents that aren't held out.
 
-    The ``sample`` documents with the least hashed ids are used; labels of a repeated id are
-    averaged. Returns None if nothing is labelled.
+    The ``sample`` documents with the least hashed ids are used. Of a repeated id, labels are
+    averaged and one text is taken. Returns None if nothing is labelled.
     """
     chosen = labels.filter(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.avg("quality").cast("float").alias("quality"))
     chosen = chosen.filter("quality is not null and doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
@@ -143,7 +143,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE
 
     bags = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text")
     kind = bags.schema["doc_id"].dataType.simpleString()
-    bags = bags.mapInArrow(encode, f"doc_id {kind}, quality float, x binary").toArrow().sort_by([("doc_id", "ascending"), ("x", "ascending")])
+    bags = bags.mapInArrow(encode, f"doc_id {kind}, quality float, x binary").groupBy("doc_id").agg(F.min("quality").alias("quality"), F.min("x").alias("x"))
+    bags = bags.toArrow().sort_by("doc_id")
     if not len(bags):
         return None
     x = [np.frombuffer(b, np.float32).reshape(-1, FEATURES) for b in bags["x"].to_pylist()]

@@ -105,6 +105,9 @@ def test_quality_scores_of_odd_texts(spark):
     labels = spark.createDataFrame([(1, 1), (1, 0), (2, 0), (3, None), (None, 1), (4, 1)], "doc_id long, quality int")
     scored = quality_classifier.score_quality(docs, quality_classifier.train_quality_model(docs, labels)).collect()
     assert len(scored) == len(ODD) and all(0 <= r.score <= 1 for r in scored)
+    once = quality_classifier.train_quality_model(docs, labels)
+    often = quality_classifier.train_quality_model(docs.unionAll(docs), labels)
+    assert all(np.array_equal(once.weights[k], often.weights[k]) for k in once.weights)
 
 
 def statistics(text: str | None) -> tuple[int, ...]:
@@ -145,6 +148,8 @@ def test_licenses_named_and_quoted(spark):
     assert [(s.label, s.phrase, s.share) for s in found[3].spans] == [("mit", False, 1.0)]
     assert [s.label for s in found[4].spans] == ["mit"] and found[4].spans[0].share < 1
     assert licenses.find_licenses(docs.unionAll(docs)).filter("size(spans) > 3").count() == 0
+    nameless = licenses.find_licenses(docs.withColumn("doc_id", F.lit(None).cast("long"))).collect()
+    assert sorted(len(r.spans) for r in nameless) == sorted(len(r.spans) for r in found.values())
 
 
 def test_url_parts_rules_and_reputation(spark):
