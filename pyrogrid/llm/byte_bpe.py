@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 #: How texts are split before merging; no token crosses a piece. Part of the vocabulary's format.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text encoded at once, and distinct units of text that a task remembers.
-CHARS_AT_ONCE = 2_000_000
+CHARS_AT_ONCE = 500_000
 KNOWN_UNITS = 500_000
 #: Pieces of more bytes are merged alone, so that one of them does not widen a matrix.
 LONG_PIECE = 64
@@ -154,6 +154,50 @@ def cut_at_spaces(text: str, split: Callable[[str], list[str]]) -> list[str]:
     return text.replace(" ", "\0 ").split("\0")
 
 
+def encode_batches(batches: Iterator[pa.RecordBatch], merges: BytePairMerges, pattern: str) -> Iterator[pa.RecordBatch]:
+    """Turn (doc_id, text) into (doc_id, ids); see :func:`encode_texts`."""
+    split = regex.compile(pattern).findall
+    known: dict[str, bytes] = {}
+
+    def learn(units: set[str]) -> None:
+        pieces = {unit: split(unit) for unit in units}
+        distinct = list(set().union(*pieces.values()))
+        ids = dict(zip(distinct, merges.encode_pieces([p.encode() for p in distinct]), strict=True))
+        known.update((unit, b"".join(map(ids.__getitem__, found))) for unit, found in pieces.items())
+
+    for batch in batches:
+        texts = batch.column("text")
+        row = 0
+        while row < len(batch):
+            first, size, units = row, 0, []
+            while row < len(batch) and (not size or size < CHARS_AT_ONCE):
+                text = texts[row].as_py() or ""
+                units.append(cut_at_spaces(text, split))
+                size += len(text)
+                row += 1
+            new = set().union(*units).difference(known)
+            if len(known) + len(new) > KNOWN_UNITS:
+                known.clear()
+                new = set().union(*units)
+            learn(new)
+            ids = [b"".join(map(known.__getitem__, u)) for u in units]
+            offsets = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
+            values = pa.array(np.frombuffer(b"".join(ids), np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id")[first:row], pa.ListArray.from_arrays(pa.array(offsets), values)], ["doc_id", "ids"])
+
+
+def decode_batches(batches: Iterator[pa.RecordBatch], tokens: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """Add ``data`` to (doc_id, ids); see :func:`decode_ids`."""
+    for batch in batches:
+        data = [b"".join(map(tokens.__getitem__, x.values.to_numpy().tolist())) if x.is_valid else b"" for x in batch.column("ids")]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], [*batch.schema.names, "data"])
+
+
+def _id_type(frame: DataFrame) -> str:
+    return frame.schema["doc_id"].dataType.simpleString()
+
+
 def encode_texts(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """(doc_id, ids) for each row of ``docs`` (doc_id, text): the whole text's token ids.
 
@@ -162,40 +206,8 @@ def encode_texts(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN)
     text. Null and empty texts have no ids. Other columns are ignored.
     """
     merges = docs.sparkSession.sparkContext.broadcast(BytePairMerges.from_file(ranks_file))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = regex.compile(pattern).findall
-        known: dict[str, bytes] = {}
-
-        def learn(units: set[str]) -> None:
-            pieces = {unit: split(unit) for unit in units}
-            distinct = list(set().union(*pieces.values()))
-            ids = dict(zip(distinct, merges.value.encode_pieces([p.encode() for p in distinct]), strict=True))
-            known.update((unit, b"".join(map(ids.__getitem__, found))) for unit, found in pieces.items())
-
-        for batch in batches:
-            texts = batch.column("text")
-            row = 0
-            while row < len(batch):
-                first, size, units = row, 0, []
-                while row < len(batch) and (not size or size < CHARS_AT_ONCE):
-                    text = texts[row].as_py() or ""
-                    units.append(cut_at_spaces(text, split))
-                    size += len(text)
-                    row += 1
-                new = set().union(*units).difference(known)
-                if len(known) + len(new) > KNOWN_UNITS:
-                    known.clear()
-                    new = set().union(*units)
-                learn(new)
-                ids = [b"".join(map(known.__getitem__, u)) for u in units]
-                offsets = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
-                values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[first:row], pa.ListArray.from_arrays(pa.array(offsets), values)], ["doc_id", "ids"])
-
-    docs = docs.select("doc_id", "text")
-    return docs.mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: encode_batches(batches, merges.value, pattern), f"doc_id {_id_type(docs)}, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, ranks_file: str) -> DataFrame:
@@ -203,22 +215,19 @@ def decode_ids(encoded: DataFrame, ranks_file: str) -> DataFrame:
 
     These are UTF-8 if the ids are those of a whole text. Null ids give no bytes.
     """
-    merges = encoded.sparkSession.sparkContext.broadcast(BytePairMerges.from_file(ranks_file).tokens)
+    tokens = encoded.sparkSession.sparkContext.broadcast(BytePairMerges.from_file(ranks_file).tokens)
+    return encoded.select("doc_id", "ids").mapInArrow(
+        lambda batches: decode_batches(batches, tokens.value), f"doc_id {_id_type(encoded)}, ids array<int>, data binary")
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = merges.value.__getitem__
-        for batch in batches:
-            data = [b"".join(map(token, x.values.to_numpy().tolist())) if x.is_valid else b"" for x in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], [*batch.schema.names, "data"])
 
-    encoded = encoded.select("doc_id", "ids")
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.mapInArrow(decode, f"doc_id {kind}, ids array<int>, data binary")
+def token_digests(docs: DataFrame, ranks_file: str) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256): each text encoded, and decoded again in the same task."""
+    merges = docs.sparkSession.sparkContext.broadcast(BytePairMerges.from_file(ranks_file))
 
+    def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return decode_batches(encode_batches(batches, merges.value, SPLIT_PATTERN), merges.value.tokens)
 
-def token_digests(docs: DataFrame, ranks_file: str) -> DataFrame:
-    """(doc_id, n_tokens, ids_sha256, decoded_sha256): each text encoded, and decoded again."""
-    decoded = decode_ids(encode_texts(docs, ranks_file), ranks_file)
+    decoded = docs.select("doc_id", "text").mapInArrow(round_trip, f"doc_id {_id_type(docs)}, ids array<int>, data binary")
     joined = F.array_join(F.col("ids").cast("array<string>"), " ")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(joined, 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
