@@ -1,8 +1,8 @@
 """Regional weather: the latest good forecast of each fire-active region, as daily weather.
 
 Active regions come from the gridded detections; each one's newest good fetch
-is chosen with one ``max_by`` aggregation, its periods are flattened and typed,
-and they are summarised per region and local day. Failed fetches become error
+is chosen with one ``max_by`` aggregation and checkpointed (a row per region), so that
+only the chosen fetches are flattened, typed and summarised per region and local day. Failed fetches become error
 rows. The CSV output is replaced only when the new result has rows.
 """
 
@@ -36,12 +36,15 @@ def active_regions(gridded: DataFrame) -> DataFrame:
 
 
 def regional_weather(gridded: DataFrame, responses: DataFrame, active: DataFrame | None = None) -> RegionalWeather:
-    """Lazy tables of the weather job: hourly rows, error rows and daily weather."""
+    """Tables of the weather job: hourly rows, error rows and daily weather.
+
+    The newest good fetch of each active region is chosen here; the tables are lazy.
+    """
+    ensure_checkpoint_dir(responses.sparkSession)
     active = active_regions(gridded) if active is None else active
-    good = fc.good_fetches(responses)
-    latest = latest_fetch_per_region(good).join(active, "region_id", "left_semi")
-    periods = fc.forecast_periods(responses).join(latest.select("response_id"), "response_id", "left_semi")
-    hourly = hourly_weather(periods)
+    latest = latest_fetch_per_region(fc.good_fetches(responses)).join(active, "region_id", "left_semi")
+    chosen = responses.join(latest.select("response_id").checkpoint(), "response_id", "left_semi")
+    hourly = hourly_weather(fc.forecast_periods(chosen))
     return RegionalWeather(hourly, fc.forecast_errors(responses), daily_weather(hourly))
 
 

@@ -3,7 +3,8 @@
 Each response row holds the HTTP status and raw body of a point lookup and of
 the hourly forecast fetched for a region's point. Bodies are parsed once with
 ``try_parse_json`` into Spark's VARIANT type: an unparseable (cut-off) body
-becomes NULL instead of failing the job, and fields are pulled out by path.
+becomes NULL instead of failing the job, and fields are pulled out by path. Stored copies of a
+fetch are removed after that, so bodies never pass through a shuffle.
 """
 
 from __future__ import annotations
@@ -18,46 +19,46 @@ def fetches(responses: DataFrame) -> DataFrame:
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
-    return fetches(responses).select(
+    return responses.select(
         "*", F.try_parse_json("point_body").alias("point_json"),
         F.try_parse_json("forecast_body").alias("forecast_json"))
 
 
-def _good(df: DataFrame) -> Column:
-    return ((F.col("point_status") == 200) & F.col("point_json").isNotNull()
-            & (F.col("forecast_status") == 200) & F.col("forecast_json").isNotNull())
+def _answered(which: str) -> Column:
+    return (F.col(f"{which}_status") == 200) & F.col(f"{which}_json").isNotNull()
 
 
 def point_metadata(responses: DataFrame) -> DataFrame:
     """Forecast address and grid point of every successful point lookup."""
-    df = _parsed(responses).filter((F.col("point_status") == 200) & F.col("point_json").isNotNull())
     v = F.col("point_json")
-    return df.select(
+    return fetches(_parsed(responses).filter(_answered("point")).select(
         "response_id", "region_id",
         F.try_variant_get(v, "$.properties.forecastHourly", "string").alias("forecast_hourly_url"),
         F.try_variant_get(v, "$.properties.gridId", "string").alias("grid_id"),
         F.try_variant_get(v, "$.properties.gridX", "int").alias("grid_x"),
-        F.try_variant_get(v, "$.properties.gridY", "int").alias("grid_y"))
+        F.try_variant_get(v, "$.properties.gridY", "int").alias("grid_y")))
+
+
+def _good(responses: DataFrame) -> DataFrame:
+    return _parsed(responses).filter(_answered("point") & _answered("forecast"))
 
 
 def good_fetches(responses: DataFrame) -> DataFrame:
-    """Fetches whose point lookup and forecast both answered 200 with valid JSON."""
-    df = _parsed(responses)
-    return df.filter(_good(df))
+    """Id, region and time of fetches whose point lookup and forecast both answered 200 with valid JSON."""
+    return fetches(_good(responses).select("response_id", "region_id", "fetched_at"))
 
 
 def forecast_periods(responses: DataFrame) -> DataFrame:
     """One raw row per hourly period of every good fetch, numbered from 1."""
-    good = good_fetches(responses)
     periods = F.try_variant_get(F.col("forecast_json"), "$.properties.periods", "array<variant>")
-    rows = good.select("response_id", "region_id", F.posexplode(periods).alias("pos", "p"))
-    p = F.col("p")
-    return rows.select(
-        "response_id", "region_id", (F.col("pos") + 1).cast("int").alias("period_index"),
+    needed = F.transform(periods, lambda p: F.struct(
         F.try_variant_get(p, "$.startTime", "string").alias("start_time"),
         F.try_variant_get(p, "$.temperature", "double").alias("temperature"),
         F.try_variant_get(p, "$.windSpeed", "string").alias("wind_speed"),
-        F.try_variant_get(p, "$.windDirection", "string").alias("wind_direction"))
+        F.try_variant_get(p, "$.windDirection", "string").alias("wind_direction")))
+    good = fetches(_good(responses).select("response_id", "region_id", needed.alias("periods")))
+    rows = good.select("response_id", "region_id", F.posexplode("periods").alias("pos", "p"))
+    return rows.select("response_id", "region_id", (F.col("pos") + 1).cast("int").alias("period_index"), "p.*")
 
 
 def forecast_errors(responses: DataFrame) -> DataFrame:
@@ -72,5 +73,5 @@ def forecast_errors(responses: DataFrame) -> DataFrame:
         .when(fs != 200, F.concat(F.lit("hourly forecast: HTTP "), fs.cast("string")))
         .when(F.col("forecast_json").isNull(), F.lit("hourly forecast: invalid JSON body"))
     )
-    return (df.select("response_id", "region_id", "lat", "lon", error.alias("error"))
-              .filter(F.col("error").isNotNull()))
+    failed = df.select("response_id", "region_id", "lat", "lon", error.alias("error"))
+    return fetches(failed.filter(F.col("error").isNotNull()))

@@ -79,6 +79,24 @@ def test_ingest_stream_resumes_without_loss_or_repeats(spark, scratch_dir):
     assert_same_rows(out.select(*expected.columns).collect(), expected.collect())
 
 
+def test_earlier_landing_that_arrives_later_lowers_the_stored_time(spark, scratch_dir):
+    """Made-up deliveries whose latest landing is read first, with one new detection in the second batch."""
+    table = f"{scratch_dir}/clean"
+
+    def hours(n):
+        return T0 + timedelta(hours=n)
+
+    first = [detection(-120.0, 38.0, "2024-07-01", landed=hours(9)), detection(-120.5, 38.0, "2024-07-02", landed=hours(1), version=None)]
+    second = [detection(-120.0, 38.0, "2024-07-01", landed=hours(3)), detection(-120.0, 38.0, "2024-07-01", landed=hours(5)),
+              detection(-120.5, 38.0, "2024-07-02", landed=hours(7), version=None), detection(-121.0, 38.0, "2024-07-01", landed=hours(2))]
+    for batch in (first, second, second):  # the last one is a replay
+        ingest.append_new_detections(raw_table(spark, batch), table)
+    assert spark.read.parquet(table).count() == 3  # what follows the table sees each detection once
+    found = ingest.read_clean_table(spark, table).select("longitude", F.unix_timestamp("landed_at").alias("at")).collect()
+    assert {r.longitude: r.at for r in found} == {
+        -120.0: hours(3).timestamp(), -120.5: hours(1).timestamp(), -121.0: hours(2).timestamp()}
+
+
 def test_feature_stream_matches_batch_features(spark, scratch_dir):
     raw = raw_table(spark, deliveries())
     landing, table = f"{scratch_dir}/landing", f"{scratch_dir}/clean"
