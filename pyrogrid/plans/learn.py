@@ -4,6 +4,10 @@ The nine score terms become a feature vector and a logistic regression (Spark
 ML, trained with distributed L-BFGS over the partitions) predicts whether the
 cell burns on its target date. A linear score ``w . x`` with threshold ``t`` is
 exactly the logistic decision rule ``w . x + b >= 0`` with ``t = -b``.
+
+Counts are very uneven: a few cells of large fires hold most detections and nearly always burn
+on. A row therefore counts in inverse proportion to its detections, so that these cells don't
+flatten the weights for all others. The last dates are held out, as a forecast would meet them.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pyrogrid.operators.risk import DEFAULT_THRESHOLD, DEFAULT_WEIGHTS, RiskModel
+from pyrogrid.session import ensure_checkpoint_dir
 
 SCORE_TERMS = [c for c, _ in DEFAULT_WEIGHTS]
 
@@ -27,21 +32,29 @@ def training_rows(features: DataFrame, daily: DataFrame) -> DataFrame:
     """
     seen = daily.select(F.col("date").alias("target_date"), "cell_id", F.lit(1.0).alias("seen"))
     rows = features.join(seen, ["target_date", "cell_id"], "left")
-    return rows.select(*SCORE_TERMS, F.coalesce(F.col("seen"), F.lit(0.0)).alias("label"))
+    return rows.select("date", "target_date", *SCORE_TERMS, F.coalesce(F.col("seen"), F.lit(0.0)).alias("label"))
+
+
+def split_by_date(rows: DataFrame, holdout: float) -> tuple[DataFrame, DataFrame]:
+    """Rows whose labels were known before the last ``holdout`` share of dates began, and rows of those dates."""
+    day = F.unix_date("date")
+    begins = F.lit(rows.select("date").distinct().agg(F.percentile(day, F.lit(1.0 - holdout))).first()[0])
+    return rows.filter(F.unix_date("target_date") < begins), rows.filter(day >= begins)
 
 
-def fit_risk_weights(rows: DataFrame, reg: float = 0.0, seed: int = 7,
-                     holdout: float = 0.3) -> tuple[RiskModel, DataFrame]:
-    """Fit weights on a random split and report held-out quality beside the fixed model.
+def fit_risk_weights(rows: DataFrame, reg: float = 0.0, holdout: float = 0.3) -> tuple[RiskModel, DataFrame]:
+    """Fit weights on the earlier dates and report quality on the later ones beside the fixed model.
 
     Returns the fitted ``RiskModel`` and a table (term, weight, fixed_weight) with a
     'threshold' row, then held-out accuracy and AUC of both models and the held-out
     positive rate (the accuracy of always predicting fire) as rows.
     """
-    vec = VectorAssembler(inputCols=SCORE_TERMS, outputCol="features").transform(
-        rows.select(*[F.col(c).cast("double").alias(c) for c in SCORE_TERMS], "label"))
-    train, test = vec.randomSplit([1.0 - holdout, holdout], seed)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
+    ensure_checkpoint_dir(rows.sparkSession)
+    typed = rows.select("date", "target_date", *[F.col(c).cast("double").alias(c) for c in SCORE_TERMS], "label")
+    typed = typed.withColumn("row_weight", 1 / (1 + F.col("hotspot_count")))
+    vec = VectorAssembler(inputCols=SCORE_TERMS, outputCol="features").transform(typed.checkpoint())
+    train, test = split_by_date(vec, holdout)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="row_weight", regParam=reg,
                             standardization=True, maxIter=100)
     fitted = lr.fit(train)
     weights = tuple((c, float(w)) for c, w in zip(SCORE_TERMS, fitted.coefficients.toArray()))

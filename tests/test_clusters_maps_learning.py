@@ -8,6 +8,7 @@ from pyrogrid import catalog
 from pyrogrid.operators.clusters import cluster_daily_summary, fire_clusters
 from pyrogrid.operators.grid import GridSpec
 from pyrogrid.plans import map_export
+from pyrogrid.plans.learn import split_by_date
 from pyrogrid.sources.geojson import write_feature_collections, write_features
 from tests.conftest import assert_same_rows, data_dir
 
@@ -78,9 +79,17 @@ def test_geojson_forms_read_back_equal(spark, scratch_dir):
     assert_same_rows(a.collect(), b.collect())
 
 
-def test_fitted_weights_beat_chance_and_the_majority_rule(spark):
+def test_split_by_date_keeps_later_labels_from_training(spark):
+    """Ten made-up dates: the last three are held out, and the row whose label falls on the first of them is in neither part."""
+    rows = spark.sql("select date_add(date'2024-07-01', cast(id as int)) date, date_add(date'2024-07-02', cast(id as int)) target_date from range(10)")
+    train, test = split_by_date(rows, 0.3)
+    assert sorted(r.date.day for r in train.collect()) == [1, 2, 3, 4, 5, 6]
+    assert sorted(r.date.day for r in test.collect()) == [8, 9, 10]
+
+
+def test_fitted_weights_rank_later_fire_at_least_as_well_as_the_fixed_ones(spark):
     table = {r.term: r.weight for r in catalog.learn_risk_weights(spark, data_dir("sf0.01")).collect()}
     assert len([t for t in table if not t.startswith(("fitted_", "fixed_", "heldout_"))]) == 10
-    assert table["fitted_heldout_auc"] > 0.6
+    assert table["fitted_heldout_auc"] >= table["fixed_heldout_auc"] > 0.6
     majority = max(table["heldout_positive_rate"], 1 - table["heldout_positive_rate"])
     assert table["fitted_heldout_accuracy"] >= majority - 0.01
