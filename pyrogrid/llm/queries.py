@@ -20,7 +20,7 @@ from pyrogrid.llm.personal_data import find_personal_data
 from pyrogrid.llm.quality_classifier import held_out, score_quality, train_quality_model
 from pyrogrid.llm.quality_rules import judge_quality
 from pyrogrid.llm.secrets import find_secrets
-from pyrogrid.llm.url_filter import filter_urls, junk_page
+from pyrogrid.llm.url_filter import filter_urls, junk_page, spam_address
 from pyrogrid.session import read_table
 
 #: Rank file of the vocabulary in use, in the folder that ``TOKENIZER_DIR`` names.
@@ -57,7 +57,7 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Per page: its host and path, the rule that fits, and whether it is allowed or blocked."""
-    return filter_urls(read_table(spark, root, "pages"), junk_page(F.col("html")))
+    return filter_urls(read_table(spark, root, "pages"), junk_page(F.col("html")) | spam_address(F.col("url")))
 
 
 def lines_without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,8 @@
 A host with three bad pages of four tells little by itself. So the share of bad pages is estimated
 with beta-binomial priors: a suffix starts from the whole corpus, a registered domain from its
 suffix, a host from its domain. How strongly each level holds to the one above is estimated from
-how much its members differ. A host is blocked if even the lower bound of its share is too high.
+how much its members differ. A host is blocked if even the lower bound of its share is well above
+the whole corpus's, as how often pages count as bad depends on what the outcomes can see.
 All of it is grouping and joining; only counts per host are shuffled.
 """
 
@@ -18,8 +19,11 @@ from pyrogrid.llm.expressions import lower_ascii
 
 #: Host and path prefixes with their verdicts. A rule fits its host and all subdomains.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
-#: Hosts are blocked whose share of bad pages surely exceeds this; ``SURE`` is the bound in standard deviations.
-MOST_BAD, SURE = 0.5, 1.645
+#: Hosts are blocked whose odds of bad pages surely exceed the corpus's so many times; ``SURE`` is the bound in standard deviations.
+MOST_ODDS, SURE = 2.0, 1.645
+#: Words that spam puts in its addresses, for search engines to find.
+SPAM_WORDS = """ads adult bet bets betting casino casinos escort escorts gambling jackpot pills poker porn porno replica sex slots
+    spam viagra warez xxx""".split()
 
 #: Second-level names below two-letter endings that belong to the suffix, as in co.uk.
 _SHARED_SECOND = "(?:ac|co|com|edu|gov|net|org)"
@@ -55,8 +59,14 @@ def junk_page(html: Column) -> Column:
     return F.coalesce((marks * 2 > spaces) | (capitals * 2 > F.length(text)), F.lit(False))
 
 
+def spam_address(url: Column) -> Column:
+    """Whether one of ``SPAM_WORDS`` stands in the host or path, between anything but letters."""
+    address = F.concat_ws("/", url_host(url), lower_ascii(url_path(url)))
+    return address.rlike(rf"(?<![a-z])(?:{'|'.join(SPAM_WORDS)})(?![a-z])")
+
+
 def host_reputation(outcomes: DataFrame, sure: float = SURE) -> DataFrame:
-    """(host, bad_share, bad_share_low) from ``outcomes`` (host, bad): one row for each labelled page.
+    """(host, bad_share, bad_share_low, corpus_share) from ``outcomes`` (host, bad): one row for each labelled page.
 
     Ports and user names don't count as part of a host here. Pages without an outcome are left out.
     """
@@ -69,7 +79,7 @@ def host_reputation(outcomes: DataFrame, sure: float = SURE) -> DataFrame:
     hosts = hosts.withColumn("domain", F.concat_ws(".", F.substring_index(beside, ".", -1), "suffix"))
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
     suffixes = domains.groupBy("suffix").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
-    whole = suffixes.agg(((F.sum("bad") + 0.5) / (F.sum("n") + 1)).alias("prior"))
+    whole = suffixes.agg(((F.sum("bad") + 0.5) / (F.sum("n") + 1)).alias("corpus_share"))
 
     def shrink(level: DataFrame, above: DataFrame, on: list[str]) -> DataFrame:
         """Add ``strength``, the weight of the prior in pages, and ``share``, the posterior mean."""
@@ -82,23 +92,25 @@ def host_reputation(outcomes: DataFrame, sure: float = SURE) -> DataFrame:
         level = level.join(F.broadcast(moments.select(strength.alias("strength"))))
         return level.withColumn("share", (F.col("bad") + F.col("strength") * F.col("prior")) / (F.col("n") + F.col("strength")))
 
-    suffixes = shrink(suffixes, whole, []).select("suffix", F.col("share").alias("prior"))
+    suffixes = shrink(suffixes, whole.withColumnRenamed("corpus_share", "prior"), []).select("suffix", F.col("share").alias("prior"))
     domains = shrink(domains, suffixes, ["suffix"]).select("domain", F.col("share").alias("prior"))
     hosts = shrink(hosts, domains, ["domain"])
     spread = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("n") + F.col("strength") + 1))
-    return hosts.select("host", F.col("share").alias("bad_share"), F.greatest(F.col("share") - sure * spread, F.lit(0.0)).alias("bad_share_low"))
+    low = F.greatest(F.col("share") - sure * spread, F.lit(0.0))
+    return hosts.join(F.broadcast(whole)).select("host", F.col("share").alias("bad_share"), low.alias("bad_share_low"), "corpus_share")
 
 
-def filter_urls(pages: DataFrame, bad: Column, rules: Sequence[tuple[str, str]] = RULES, most_bad: float = MOST_BAD) -> DataFrame:
+def filter_urls(pages: DataFrame, bad: Column, rules: Sequence[tuple[str, str]] = RULES, most_odds: float = MOST_ODDS) -> DataFrame:
     """(page_id, host, path, rule, verdict, bad_share_low) for each row of ``pages`` (page_id, url).
 
     ``bad`` is an expression over ``pages`` for a page's outcome, or null for none. The longest fitting
-    rule decides; without one, a page is blocked if its host's reputation is surely worse than
-    ``most_bad``. A null url, or one without ``://``, has an empty host and path.
+    rule decides; without one, a page is blocked if the odds of a bad page on its host are surely over
+    ``most_odds`` times those in the corpus. A null url, or one without ``://``, has an empty host and path.
     """
     judged = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), bad.alias("bad"))
     judged = judged.join(host_reputation(judged), "host", "left")
     host, path = F.col("host"), F.col("path")
-    learned = F.when(F.col("bad_share_low") > most_bad, "block").otherwise("allow")
+    low, usual = F.col("bad_share_low"), F.col("corpus_share")
+    learned = F.when(low * (1 - usual) > most_odds * usual * (1 - low), "block").otherwise("allow")
     return judged.select("page_id", "host", "path", matching_rule(host, path, rules, 1).alias("rule"),
                          F.coalesce(matching_rule(host, path, rules, 0), learned).alias("verdict"), "bad_share_low")

@@ -168,3 +168,14 @@ def test_url_parts_rules_and_reputation(spark):
     assert found[7][0] == "u@good.co.uk:80" and found[8][:2] == ("y:", "//z/p")
     assert found[100][3] == "block" and found[200][3] == "allow"
     assert url_filter.filter_urls(pages.filter("page_id < 0"), F.lit(True)).count() == 0
+
+
+def test_hosts_much_worse_than_the_corpus_are_blocked(spark):
+    pages = [(f"http://h{h}.example.org/{k}", k % 20 == 0 or h == 0 and k % 5 < 2) for h in range(10) for k in range(60)]
+    pages += [(f"http://cheap-pills.example.org/{k}", None) for k in range(20)] + [("http://spillsbury.example.org/Poker/", None)]
+    table = spark.createDataFrame([(k, *p) for k, p in enumerate(pages)], "page_id long, url string, bad boolean")
+    judged = url_filter.filter_urls(table, F.coalesce("bad", F.lit(False)) | url_filter.spam_address(F.col("url")), rules=())
+    blocked = {r.host: r.n for r in judged.filter("verdict = 'block'").groupBy("host").agg(F.count("*").alias("n")).collect()}
+    assert blocked == {"h0.example.org": 60, "cheap-pills.example.org": 20}
+    spam = table.filter(url_filter.spam_address(F.col("url"))).count()
+    assert spam == 21
