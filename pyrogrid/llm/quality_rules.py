@@ -3,7 +3,8 @@
 Limits catch what is bad anywhere. Beyond them, a document is compared with its own kind: its
 statistics, transformed to be roughly normal, are held against a minimum-covariance-determinant
 estimate of its language and source. That is the mean and covariance of those documents, a fixed
-share, that lie closest together, so junk doesn't widen what counts as usual. Every step is an
+share, that lie closest together, so junk doesn't widen what counts as usual. Where a source has too
+few documents for that, its language's estimate serves, or else the corpus's. Every step is an
 expression or an aggregate; groups are never gathered.
 """
 
@@ -21,16 +22,17 @@ from pyrogrid.session import ensure_checkpoint_dir
 LEAST_WORDS, MOST_REPEATED = 50, 50
 #: Share of a group that the estimate rests on, and concentration steps towards it.
 CORE, STEPS = 0.75, 4
-#: Documents that a group needs; smaller ones have no outliers.
+#: Documents that an estimate needs; smaller groups use that of their language, or of the corpus.
 LEAST_GROUP = 40
 #: Squared distance from which a document is an outlier: one in a million by chance, of four normal statistics.
 MOST_DISTANCE = 33.4
-#: Statistics, as transformed, and the least standard deviation of each that is taken as real.
+#: Statistics, as transformed, and the least standard deviation of each that is taken as real. It is small
+#: enough for each statistic to reach ``MOST_DISTANCE`` alone: repeated words within their fixed limit, too.
 VECTOR = {
     "word length": ("ln((word_chars + 1) / (n_words + 1))", 0.1),
     "symbols": ("ln(1 + 10 * n_symbols / (n_words + 1))", 0.2),
-    "repeated lines": ("sqrt(n_dup_lines / (n_lines + 1))", 0.2),
-    "repeated words": ("sqrt(n_repeat_words / (n_words + 1))", 0.2),
+    "repeated lines": ("sqrt(n_dup_lines / (n_lines + 1))", 0.1),
+    "repeated words": ("sqrt(n_repeat_words / (n_words + 1))", 0.08),
 }
 _DIMS = range(len(VECTOR))
 #: Median of the squared distance of as many normal variables.
@@ -76,9 +78,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
                                                 (F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines")))
     symbols = F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))
     # Null and empty are one language or source.
-    group = F.concat_ws("\n", F.coalesce("lang", F.lit("")), F.coalesce("source", F.lit("")))
-    found = docs.select("doc_id", group.alias("group"), let(words(text, SPACE), counts).alias("w"), n_lines.alias("l"), symbols.cast("long").alias("n_symbols"))
-    return found.select("doc_id", "group", "w.*", "l.*", "n_symbols")
+    lang = F.coalesce("lang", F.lit(""))
+    group = F.concat_ws("\n", lang, F.coalesce("source", F.lit("")))
+    found = docs.select("doc_id", lang.alias("lang"), group.alias("group"), let(words(text, SPACE), counts).alias("w"), n_lines.alias("l"), symbols.cast("long").alias("n_symbols"))
+    return found.select("doc_id", "lang", "group", "w.*", "l.*", "n_symbols")
 
 
 def _distance(x: list[Column]) -> Column:
@@ -100,30 +103,34 @@ def _with_factor(estimates: DataFrame) -> DataFrame:
     return estimates.withColumn("size", size).drop(*[f"c_{i}{j}" for i in _DIMS for j in range(i + 1)])
 
 
-def robust_estimates(vectors: DataFrame) -> DataFrame:
+def robust_estimates(vectors: DataFrame, few: bool = False) -> DataFrame:
     """Per group of ``vectors`` (group, x: array): centre m_i, factor l_ij, and the ``scale`` of distances.
 
     Two starts, by summed and by largest robust z-score, are each refined by concentration steps;
-    the smaller determinant wins.
+    the smaller determinant wins. ``few`` says that groups are few and large: their estimates are then
+    sent to the documents, which stay where they are.
     """
+    def per_group(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if few else table
+
     x = [F.get("x", F.lit(i)) for i in _DIMS]
     medians = vectors.groupBy("group").agg(F.count("*").alias("n"), *[F.percentile_approx(x[i], F.lit([0.25, 0.5, 0.75])).alias(f"q_{i}") for i in _DIMS])
     medians = medians.filter(F.col("n") >= LEAST_GROUP)
     z = [F.abs(x[i] - F.get(f"q_{i}", F.lit(1))) / (F.get(f"q_{i}", F.lit(2)) - F.get(f"q_{i}", F.lit(0)) + sd) for i, (_, sd) in enumerate(VECTOR.values())]
     starts = F.explode(F.array(F.struct(F.lit(0).alias("start"), reduce(lambda a, b: a + b, [a * a for a in z]).alias("d")),
                                F.struct(F.lit(1).alias("start"), F.greatest(*z).alias("d"))))
-    placed = vectors.join(medians, "group").select("group", "x", starts.alias("s")).select("group", "x", "s.*")
+    placed = vectors.join(per_group(medians), "group").select("group", "x", starts.alias("s")).select("group", "x", "s.*")
     estimates = None
     for _ in range(STEPS):
         if estimates is not None:
-            placed = vectors.join(estimates, "group").select("group", "x", "start", _distance(x).alias("d"))
+            placed = vectors.join(per_group(estimates), "group").select("group", "x", "start", _distance(x).alias("d"))
         core = placed.groupBy("group", "start").agg(F.percentile_approx("d", F.lit(CORE)).alias("most"))
         moments = [F.avg(x[i]).alias(f"m_{i}") for i in _DIMS] + [F.covar_pop(x[i], x[j]).alias(f"c_{i}{j}") for i in _DIMS for j in range(i + 1)]
-        estimates = _with_factor(placed.join(core, ["group", "start"]).filter("d <= most").groupBy("group", "start").agg(*moments)).checkpoint()
+        estimates = _with_factor(placed.join(per_group(core), ["group", "start"]).filter("d <= most").groupBy("group", "start").agg(*moments)).checkpoint()
     best = estimates.groupBy("group").agg(F.min(F.struct("size", "start")).alias("best"))
     estimates = estimates.join(best, "group").filter("start = best.start").drop("start", "size", "best")
     # The core is tighter than the group; distances are scaled to the median that normal ones have.
-    scale = vectors.join(estimates, "group").groupBy("group").agg((F.percentile_approx(_distance(x), F.lit(0.5)) / _MEDIAN).alias("scale"))
+    scale = vectors.join(per_group(estimates), "group").groupBy("group").agg((F.percentile_approx(_distance(x), F.lit(0.5)) / _MEDIAN).alias("scale"))
     return estimates.join(scale, "group").withColumn("scale", F.greatest("scale", F.lit(1.0)))
 
 
@@ -131,14 +138,25 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     """Counts, ``distance``, ``base_failed`` and ``kept`` for each row of ``docs`` (doc_id, text, lang, source).
 
     A null text has no words and fails. Documents within the limits are kept unless they are outliers
-    of their language and source; ``distance`` is null in groups that are too small to tell.
+    of their language and source, or of the language or corpus where that group is small. ``distance``
+    is null if the whole corpus is too small to tell.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     found = text_statistics(docs).withColumn("base_failed", failed)
     found = found.withColumn("x", F.array(*[F.expr(value).cast("double") for value, _ in VECTOR.values()])).checkpoint()
-    estimates = robust_estimates(found.filter(~F.col("base_failed")).select("group", "x"))
-    distance = _distance([F.get("x", F.lit(i)) for i in _DIMS]) / F.col("scale")
-    judged = found.join(estimates, "group", "left").withColumn("distance", distance)
+    usual = found.filter(~F.col("base_failed"))
+
+    def packed(estimates: DataFrame, key: str, name: str) -> DataFrame:
+        return estimates.select(F.col("group").alias(key), F.struct(*[c for c in estimates.columns if c != "group"]).alias(name))
+
+    own = packed(robust_estimates(usual.select("group", "x")), "group", "own")
+    language, corpus = F.concat(F.lit("language "), "lang"), F.lit("corpus")
+    wide = robust_estimates(usual.select(F.explode(F.array(language, corpus)).alias("group"), "x"), few=True)
+    judged = found.withColumns({"language": language, "corpus": corpus}).join(own, "group", "left")
+    for key in ("language", "corpus"):
+        judged = judged.join(F.broadcast(packed(wide, key, f"of_{key}")), key, "left")
+    judged = judged.withColumn("estimate", F.coalesce("own", "of_language", "of_corpus")).select("*", "estimate.*")
+    judged = judged.withColumn("distance", _distance([F.get("x", F.lit(i)) for i in _DIMS]) / F.col("scale"))
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= MOST_DISTANCE, F.lit(True))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"), "distance")

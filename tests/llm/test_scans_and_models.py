@@ -179,3 +179,24 @@ def test_hosts_much_worse_than_the_corpus_are_blocked(spark):
     assert blocked == {"h0.example.org": 60, "cheap-pills.example.org": 20}
     spam = table.filter(url_filter.spam_address(F.col("url"))).count()
     assert spam == 21
+
+
+def test_outliers_of_small_groups_and_of_single_statistics(spark):
+    draw = random.Random(6)
+
+    def sentences(n: int) -> list[str]:
+        return [" ".join("".join(draw.choices("abcdefgh", k=draw.randint(2, 8))) for _ in range(10)) for _ in range(n)]
+
+    plain = ["\n".join(sentences(draw.randint(8, 20))) for _ in range(120)]
+    lines = "\n".join(f"{x}\nso" for x in sentences(12))  # no three words repeat
+    half = sentences(20)
+    words = "\n".join([*half, f"{half[0]} {half[1]}", f"{half[4]} {half[5]}"])  # no line repeats
+    symbols = plain[0].replace(" ", "### ")
+    texts = [*plain, lines, words, symbols]
+    # Sources of about 20 documents, and a language of 4.
+    docs = rows(spark, texts).withColumns({"source": (F.col("doc_id") % 6).cast("string"), "lang": F.when(F.col("doc_id") % 40 == 0, "xx").otherwise("en")})
+    found = {r.doc_id: r for r in quality_rules.judge_quality(docs).collect()}
+    assert all(r.distance is not None for r in found.values())
+    assert all(found[k].kept for k in range(len(plain)))
+    for k in range(len(plain), len(texts)):
+        assert not found[k].base_failed and not found[k].kept, (k, found[k])
