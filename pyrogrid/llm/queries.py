@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from pyrogrid.llm.byte_bpe import token_digests
 from pyrogrid.llm.decontamination import find_benchmark_passages
+from pyrogrid.llm.expressions import SPACE
 from pyrogrid.llm.licenses import find_licenses
 from pyrogrid.llm.line_dedup import drop_repeated_lines
 from pyrogrid.llm.near_duplicates import near_duplicate_components
 from pyrogrid.llm.personal_data import find_personal_data
+from pyrogrid.llm.phrases import mine_phrases
 from pyrogrid.llm.quality_classifier import held_out, score_quality, train_quality_model
 from pyrogrid.llm.quality_rules import judge_quality
+from pyrogrid.llm.repeated_passages import drop_repeated_passages
 from pyrogrid.llm.secrets import find_secrets
 from pyrogrid.llm.url_filter import filter_urls, junk_page, spam_address
 from pyrogrid.session import read_table
@@ -117,3 +120,15 @@ def licenses_found(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", F.size(base).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
         F.array_max(starts).alias("last_word"), labels(base).alias("base_labels"), labels(F.col("spans")).alias("labels"),
         F.coalesce(F.array_max(F.transform("spans", lambda s: s["share"])), F.lit(0.0)).alias("score"))
+
+
+def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its words, those in passages of an earlier document, and a digest of what is left."""
+    found = drop_repeated_passages(read_table(spark, root, "documents").select("doc_id", "text"))
+    spaced = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), f"[{SPACE}]+", " "))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+
+
+def mined_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Per language: the two thousand phrases whose words belong together most."""
+    return mine_phrases(read_table(spark, root, "documents"))
