@@ -30,7 +30,7 @@ WIDTH = 13
 #: Words in a run of documents, unless a single text has more.
 RUN_WORDS = 1_000_000
 #: Bytes of text whose windows share a range of hashes, on average.
-RANGE_BYTES = 1 << 24
+RANGE_BYTES = 1 << 22
 
 #: Words are runs of anything but white space, and unlike in ``SPACED`` letters keep their case.
 EXACT = SPACED.copy()
