@@ -185,21 +185,17 @@ def drop_repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
 
     table = count_classes(found.select("__version"), lambda batch: iter([hashes(batch)]), slot_bits=22)
 
-    def texts(touched: bool) -> DataFrame:
-        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(pa.array((classes_of(table.value, hashes(batch)) > 0) == touched))
-
-        return docs.mapInArrow(choose, docs.schema)
+    def choose(batches: Iterator[pa.RecordBatch], touched: bool) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array((classes_of(table.value, hashes(batch)) > 0) == touched))
 
-    whole = texts(False).withColumn("__passages", F.lit(None).cast(found.schema["__passages"].dataType))
-    cut = texts(True).join(found, ["__doc", "__version"], "left").select(*whole.columns)
     column = kept.index("text")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts, removed = [], [], []
-            for text, passages in zip(batch.column("text"), batch.column("__passages").to_pylist(), strict=True):
+            found = batch.column("__passages").to_pylist() if "__passages" in batch.schema.names else [None] * len(batch)
+            for text, passages in zip(batch.column("text"), found, strict=True):
                 words = text.as_buffer().to_pybytes().split() if text.is_valid else []  # splits at ASCII white space
                 stay, at = [], 0
                 for passage in passages or ():
@@ -209,10 +205,12 @@ def drop_repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
                 counts.append(len(words))
                 removed.append(len(words) - len(stay))
                 texts.append(b" ".join(stay).decode() if passages else text.as_py())
-            columns = batch.columns[: len(kept)]
+            columns = batch.select(kept).columns
             columns[column] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(
                 [*columns, pa.array(counts, pa.int64()), pa.array(removed, pa.int64())], [*kept, "n_words", "n_removed"])
 
     schema = docs.select(*kept, F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
-    return whole.unionAll(cut).drop("__doc", "__version").mapInArrow(remove, schema)
+    whole = docs.mapInArrow(lambda batches: remove(choose(batches, False)), schema)
+    cut = docs.mapInArrow(lambda batches: choose(batches, True), docs.schema).join(found, ["__doc", "__version"], "left")
+    return whole.unionAll(cut.select(*kept, "__passages").mapInArrow(remove, schema))
