@@ -37,7 +37,7 @@ TOP = 2000
 UNKNOWN = "und"
 
 #: Entries that a task gathers before it writes them out.
-ENTRIES_AT_ONCE = 1_000_000
+ENTRIES_AT_ONCE = 400_000
 #: log2 of the occurrences of a prefix from which on its stripe is cut into slices.
 WHOLE_STRIPE = 16
 
@@ -119,19 +119,24 @@ def phrase_counts(docs: DataFrame, least_count: int = LEAST_COUNT) -> DataFrame:
         first = order[same]
         sizes = np.add.reduceat(same, heads, dtype=np.int64)
         of = order[heads]
-        prefixes, nexts = [], []
-        for parts in zip(*(w[of].tolist() for w in words[:-1]), strict=True):
-            prefixes.append(b" ".join(texts[w] for w in parts[::-1] if w).decode())
-        nexts = [texts[w].decode() for w in words[-1][first].tolist()]
+        known = np.array([0, *texts], dtype=np.uint64)
+        by_hash = np.argsort(known)
+        names_of_words = pa.array([b"", *texts.values()], pa.binary()).cast(pa.string()).take(pa.array(by_hash))
+
+        def name(hashes: np.ndarray) -> pa.Array:
+            return names_of_words.take(pa.array(np.searchsorted(known[by_hash], hashes)))
+
+        prefixes = pc.ascii_ltrim(pc.binary_join_element_wise(*[name(w[of]) for w in words[-2::-1]], " "), " ")
         at = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
         langs = [names[x] for x in language[of].tolist()]
         n = len(totals)
         part = np.concatenate([slices[of] % np.uint64(4 * partitions), np.arange(n, dtype=np.uint64)]).astype(np.int32)
         at = np.concatenate([at, at[-1] + np.arange(1, n + 1, dtype=np.int32)])
+        nexts = pa.concat_arrays([name(words[-1][first]), pa.nulls(n, pa.string())])
+        counts = np.concatenate([counts, np.array(list(totals.values()), dtype=np.int64)])
         return pa.RecordBatch.from_arrays(
-            [pa.array(part), pa.array(langs + [names[x] for x in totals]), pa.array(prefixes + [""] * n),
-             pa.ListArray.from_arrays(pa.array(at), pa.array(nexts + [None] * n, pa.string())),
-             pa.ListArray.from_arrays(pa.array(at), pa.array(counts.tolist() + list(totals.values()), pa.int64()))],
+            [pa.array(part), pa.array(langs + [names[x] for x in totals]), pa.concat_arrays([prefixes, pa.array([""] * n, pa.string())]),
+             pa.ListArray.from_arrays(pa.array(at), nexts), pa.ListArray.from_arrays(pa.array(at), pa.array(counts))],
             ["part", "lang", "prefix", "next", "n"])
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,9 +159,9 @@ def phrase_counts(docs: DataFrame, least_count: int = LEAST_COUNT) -> DataFrame:
                         for word, start, end in zip(last.tolist(), found.words.starts[first].tolist(), found.row_ends[first].tolist(), strict=True):
                             if word not in texts:
                                 texts[word] = _word_at(data[start:end])
-            if size >= ENTRIES_AT_ONCE:
-                yield stripes(names, texts, held, totals)
-                texts, held, totals, size = {}, [], {}, 0
+                if size >= ENTRIES_AT_ONCE:
+                    yield stripes(names, texts, held, totals)
+                    texts, held, totals, size = {}, [], {}, 0
         if totals:
             yield stripes(names, texts, held, totals)
 
