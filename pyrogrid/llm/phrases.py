@@ -106,38 +106,42 @@ def phrase_counts(docs: DataFrame, least_count: int = LEAST_COUNT) -> DataFrame:
     least_class = least_count.bit_length()
 
     def stripes(names: dict[int, str], texts: dict[int, bytes], held: list[tuple], totals: dict[int, int]) -> pa.RecordBatch:
-        """One row for each slice of a prefix's stripe."""
+        """One row for each language and part of the prefixes.
+
+        A line of ``stripes`` is a prefix and the words that come next, with tabs between, as no word holds
+        either; ``n`` has the counts of these words. Rows without stripes count all words.
+        """
         language, prefix, key, counts, *words = (np.concatenate(x) for x in zip(*held, strict=True))
         classes = np.where(words[0] == 0, 64, classes_of(table.value, prefix).astype(np.int64))  # single words have the longest stripes
         slices = np.uint64(1) << np.clip(classes - WHOLE_STRIPE, 0, 12).astype(np.uint64)
-        slices = mix(prefix + (key >> np.uint64(20)) % slices)
-        order = np.lexsort((key, slices))
-        heads = np.flatnonzero(np.concatenate([[True], slices[order][1:] != slices[order][:-1]]))
-        same = np.concatenate([[True], key[order][1:] != key[order][:-1]])
-        same[heads] = True
-        counts = np.add.reduceat(counts[order], np.flatnonzero(same))
-        first = order[same]
-        sizes = np.add.reduceat(same, heads, dtype=np.int64)
-        of = order[heads]
+        part = (mix(prefix + (key >> np.uint64(20)) % slices) % np.uint64(4 * partitions)).astype(np.int32)
+        order = np.lexsort((key, prefix, language, part))
+        part, language, prefix, key = part[order], language[order], prefix[order], key[order]
+
+        new_row = _changes(part) | _changes(language)
+        new_stripe = new_row | _changes(prefix)
+        new_word = new_stripe | _changes(key)
+        counts = np.add.reduceat(counts[order], np.flatnonzero(new_word))
         known = np.array([0, *texts], dtype=np.uint64)
         by_hash = np.argsort(known)
-        names_of_words = pa.array([b"", *texts.values()], pa.binary()).cast(pa.string()).take(pa.array(by_hash))
+        vocabulary = pa.array([b"", *texts.values()], pa.binary()).cast(pa.string()).take(pa.array(by_hash))
 
         def name(hashes: np.ndarray) -> pa.Array:
-            return names_of_words.take(pa.array(np.searchsorted(known[by_hash], hashes)))
-
-        prefixes = pc.ascii_ltrim(pc.binary_join_element_wise(*[name(w[of]) for w in words[-2::-1]], " "), " ")
-        at = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-        langs = [names[x] for x in language[of].tolist()]
-        n = len(totals)
-        part = np.concatenate([slices[of] % np.uint64(4 * partitions), np.arange(n, dtype=np.uint64)]).astype(np.int32)
-        at = np.concatenate([at, at[-1] + np.arange(1, n + 1, dtype=np.int32)])
-        nexts = pa.concat_arrays([name(words[-1][first]), pa.nulls(n, pa.string())])
-        counts = np.concatenate([counts, np.array(list(totals.values()), dtype=np.int64)])
+            return vocabulary.take(pa.array(np.searchsorted(known[by_hash], hashes)))
+
+        def group(values: pa.Array, inner: np.ndarray, outer: np.ndarray) -> pa.ListArray:
+            """``values``, one for each change in ``inner``, as a list for each in ``outer``."""
+            return pa.ListArray.from_arrays(pa.array(np.append(np.cumsum(inner)[outer] - 1, len(values)).astype(np.int32)), values)
+
+        nexts = pc.binary_join(group(name(words[-1][order[new_word]]), new_word, new_stripe), "\t")
+        prefixes = pc.ascii_ltrim(pc.binary_join_element_wise(*[name(w[order[new_stripe]]) for w in words[-2::-1]], " "), " ")
+        lines = pc.binary_join(group(pc.binary_join_element_wise(prefixes, nexts, "\t"), new_stripe, new_row), "\n")
         return pa.RecordBatch.from_arrays(
-            [pa.array(part), pa.array(langs + [names[x] for x in totals]), pa.concat_arrays([prefixes, pa.array([""] * n, pa.string())]),
-             pa.ListArray.from_arrays(pa.array(at), nexts), pa.ListArray.from_arrays(pa.array(at), pa.array(counts))],
-            ["part", "lang", "prefix", "next", "n"])
+            [pa.array([*part[new_row].tolist(), *range(len(totals))], pa.int32()),
+             pa.array([names[x] for x in (*language[new_row].tolist(), *totals)], pa.string()),
+             pa.concat_arrays([lines, pa.nulls(len(totals), pa.string())]),
+             pa.concat_arrays([group(pa.array(counts, pa.int64()), new_word, new_row), pa.array([[n] for n in totals.values()], pa.list_(pa.int64()))])],
+            ["part", "lang", "stripes", "n"])
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, texts, held, totals, size = {}, {}, [], {}, 0
@@ -167,18 +171,30 @@ def phrase_counts(docs: DataFrame, least_count: int = LEAST_COUNT) -> DataFrame:
 
     def merge(group: pa.Table) -> pa.Table:
         """Add up the counters of equal prefixes word by word."""
-        counters = group["next"].combine_chunks()
-        of = pc.list_parent_indices(counters)
-        entries = pa.table({"lang": group["lang"].take(of), "prefix": group["prefix"].take(of),
-                            "next": pc.list_flatten(counters), "n": pc.list_flatten(group["n"].combine_chunks())})
+        whole = group.filter(pc.is_null(group["stripes"]))
+        rows = group.filter(pc.is_valid(group["stripes"])).combine_chunks()
+        lines = pc.split_pattern(rows["stripes"], "\n").combine_chunks()
+        words = pc.split_pattern(pc.list_flatten(lines), "\t")
+        nexts = pc.list_slice(words, 1)
+        of = pc.list_parent_indices(nexts)
+        entries = pa.table({
+            "lang": rows["lang"].take(pc.list_parent_indices(lines)).take(of), "prefix": pc.list_element(words, 0).take(of),
+            "next": pc.list_flatten(nexts), "n": pc.list_flatten(rows["n"])})
+        entries = pa.concat_tables([entries, pa.table(
+            [whole["lang"], pa.array([""] * len(whole), pa.string()), pa.nulls(len(whole), pa.string()), pc.list_flatten(whole["n"])], entries.schema)])
         merged = entries.group_by(["lang", "prefix", "next"]).aggregate([("n", "sum")])
         merged = merged.rename_columns(["lang", "prefix", "next", "n"])
         return merged.filter(pc.or_(pc.greater_equal(merged["n"], least_count), pc.is_null(merged["next"])))
 
-    rows = docs.mapInArrow(emit, "part int, lang string, prefix string, next array<string>, n array<long>")
+    rows = docs.mapInArrow(emit, "part int, lang string, stripes string, n array<long>")
     return rows.groupBy("part").applyInArrow(merge, "lang string, prefix string, next string, n long")
 
 
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Where a value differs from the one before; the first does."""
+    return np.concatenate([np.ones(min(len(values), 1), dtype=bool), values[1:] != values[:-1]])
+
+
 def _word_at(data: np.ndarray) -> bytes:
     """The lower-case word that a text begins with."""
     size = 64
