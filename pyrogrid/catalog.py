@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from pyrogrid.functions.text import strip_ws, with_parsed_doubles
 from pyrogrid.functions.time import with_acq_time_norm
 from pyrogrid.functions.wind import wind_direction_deg, wind_speed_mph
-from pyrogrid.operators import clusters, detections as det, features as feat, grid as g
-from pyrogrid.operators import reports as rep, risk, sketches, weather as wx
-from pyrogrid.plans import learn, map_export, prediction, weather_job
-from pyrogrid.session import ensure_checkpoint_dir, output_dir, read_table, run_dir
+from pyrogrid.operators import backtest, clusters, detections as det, features as feat, grid as g
+from pyrogrid.operators import incidents, reports as rep, risk, sketches, weather as wx
+from pyrogrid.plans import learn, map_export, prediction, publish, weather_job
+from pyrogrid.session import ensure_checkpoint_dir, output_dir, read_table
 from pyrogrid.sources import detection_files as files, forecasts as fc
 from pyrogrid.sources.keyed_table import KeyedTable
 from pyrogrid.sources.sinks import stage_parquet
+from pyrogrid.sources.stored import input_state, is_stored, mark_stored, read_predictions
 from pyrogrid.sources.state_severity import scan_state_severity as _scan_states
 from pyrogrid.sources.weather import read_weather_daily
 
@@ -249,6 +250,13 @@ def cluster_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     return clusters.cluster_daily_summary(fire_clusters(spark, root))
 
 
+def fire_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Every fire of the season, followed across cells and days: span, extent, power and peak."""
+    daily, grid = _daily(spark, root)
+    ensure_checkpoint_dir(spark)
+    return incidents.fire_incidents(daily.checkpoint(), grid)
+
+
 def cell_persistence(spark: SparkSession, root: str) -> DataFrame:
     """Per cell that ever burned: its longest run of consecutive burning days."""
     daily, _ = _daily(spark, root)
@@ -287,13 +295,32 @@ def heavy_hitter_cells(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- prediction
 
+def _prediction_inputs(spark: SparkSession, root: str) -> str:
+    return input_state(spark, f"{root.rstrip('/')}/fire_detections.parquet", _weather_path(root))
+
+
 def predict_next_day(spark: SparkSession, root: str) -> DataFrame:
     """Next-observed-day risk of every burning cell, with staging and CSV outputs."""
-    job = prediction.run_prediction_job(spark, _raw(spark, root), _weather_path(root),
-                                        output_dir(spark, "predict_next_day", root))
+    out, state = output_dir(spark, "predict_next_day", root), _prediction_inputs(spark, root)
+    mark_stored(spark, out, None)
+    job = prediction.run_prediction_job(spark, _raw(spark, root), _weather_path(root), out)
+    mark_stored(spark, out, state)
     return job.predictions
 
 
+def _stored_run(spark: SparkSession, root: str) -> str:
+    """Folder of the stored predictions; they are only made where there are none of the present inputs."""
+    out = output_dir(spark, "predict_next_day", root)
+    if not is_stored(spark, out, _prediction_inputs(spark, root)):
+        predict_next_day(spark, root)
+    return out
+
+
+def risk_warning_changes(spark: SparkSession, root: str) -> DataFrame:
+    """From stored predictions: cells whose fire warning begins or ends on each date."""
+    return risk.warning_changes(read_predictions(spark, f"{_stored_run(spark, root)}/predictions"))
+
+
 def predict_next_day_from_files(spark: SparkSession, root: str) -> DataFrame:
     """Next-day prediction on detections read from landed files."""
     raw = files.scan_detection_files(read_table(spark, root, "detection_files"))
@@ -340,6 +367,17 @@ def prediction_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return risk.prediction_accuracy(_labelled(spark, root))
 
 
+def warning_threshold_curve(spark: SparkSession, root: str) -> DataFrame:
+    """What every possible warning threshold would have caught and missed over the season."""
+    return risk.warning_threshold_curve(_labelled(spark, root))
+
+
+def live_run_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's prediction run with what had landed by then, against hindsight and the fires that followed."""
+    gridded = g.assign_cells(_clean(spark, root), g.NATIONAL_GRID)
+    return backtest.replay_daily_runs(gridded, read_weather_daily(spark, _weather_path(root)), g.NATIONAL_GRID)
+
+
 def region_risk_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Per date and region: cells scored, predicted fires, mean and top score."""
     return risk.region_risk_rollup(_plan(spark, root).predictions)
@@ -363,21 +401,28 @@ def learn_risk_weights(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- map export and dashboard
 
 def prediction_map(spark: SparkSession, root: str) -> DataFrame:
-    """Predictions as cell polygons, exported as GeoJSON features and clean CSV."""
-    plan = _plan(spark, root)
-    features = map_export.map_features(plan.predictions, plan.grid)
-    map_export.export_map(features, output_dir(spark, "prediction_map", root))
+    """Stored predictions as cell polygons, exported as GeoJSON features and clean CSV."""
+    out, state = output_dir(spark, "prediction_map", root), _prediction_inputs(spark, root)
+    features = publish.stored_map_features(spark, _stored_run(spark, root))
+    mark_stored(spark, out, None)
+    map_export.export_map(features, out)
+    mark_stored(spark, out, state)
     return features
 
 
 def _exported_map(spark: SparkSession, root: str) -> str:
-    """Folder of the stored map export; it is only built where there is none."""
+    """Folder of the stored map export; it is only made where there is none of the present inputs."""
     out = output_dir(spark, "prediction_map", root)
-    if not map_export.is_exported(spark, out):
+    if not is_stored(spark, out, _prediction_inputs(spark, root)):
         prediction_map(spark, root)
     return out
 
 
+def publish_risk_map(spark: SparkSession, root: str) -> DataFrame:
+    """Weather from all forecasts, predictions with it and their map, each stored and read by the next."""
+    return publish.publish_risk_map(spark, _raw(spark, root), daily_weather_history(spark, root), output_dir(spark, "publish_risk_map", root))
+
+
 def scan_prediction_geojson(spark: SparkSession, root: str) -> DataFrame:
     """Exported map features read back as a flat prediction table."""
     return map_export.scan_prediction_geojson(spark, f"{_exported_map(spark, root)}/features")
@@ -490,28 +535,36 @@ def wind_parse_failures(spark: SparkSession, root: str) -> DataFrame:
     return wx.wind_parse_failures(fc.forecast_periods(_responses(spark, root)))
 
 
-def _hourly_with_fetch(spark: SparkSession, root: str) -> DataFrame:
-    responses = _responses(spark, root)
+def _with_fetch_time(responses: DataFrame) -> DataFrame:
+    """Typed hourly forecasts of ``responses`` with the time of their fetch."""
     hourly = wx.hourly_weather(fc.forecast_periods(responses))
-    fetched = fc.fetches(responses).select("response_id", "fetched_at")
-    return hourly.join(fetched, "response_id")
+    return hourly.join(fc.fetches(responses).select("response_id", "fetched_at"), "response_id")
 
 
 HOURLY_HISTORY_COLUMNS = ["region_id", "timestamp", "date", "temperature", "wind_speed_mph",
                           "wind_dir_deg", "fetched_at", "response_id"]
 
 
-def merge_forecast_history(spark: SparkSession, hourly: DataFrame, table_path: str) -> None:
-    """Merge hourly rows into the history: per (region, hour) the newest fetch wins."""
+def forecast_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far older forecasts stray from the newest one of the same hour, by days of lead time."""
+    return wx.forecast_drift(_with_fetch_time(_responses(spark, root)))
+
+
+def merge_forecast_history(spark: SparkSession, responses: DataFrame, table_path: str) -> None:
+    """Merge new fetches into the hourly history: per (region, hour) the newest fetch wins."""
     table = KeyedTable(spark, table_path, ["region_id", "timestamp"],
                        ["fetched_at", "response_id", "period_index"], ["date"])
-    table.merge(hourly.select(*HOURLY_HISTORY_COLUMNS, "period_index"))
+    table.merge_new(responses.withColumn("fetch", F.col("response_id")), "fetch",
+                    lambda new: _with_fetch_time(new).select(*HOURLY_HISTORY_COLUMNS, "period_index"))
 
 
 def forecast_period_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """One hourly history per region: a newer fetch replaces older forecasts of an hour."""
-    path = f"{run_dir(spark, 'forecast_period_upsert')}/hourly_history"
-    merge_forecast_history(spark, _hourly_with_fetch(spark, root), path)
+    """One hourly history per region: a newer fetch replaces older forecasts of an hour.
+
+    The history stays from run to run, and each run merges the fetches that came since.
+    """
+    path = f"{output_dir(spark, 'forecast_period_upsert', root)}/hourly_history"
+    merge_forecast_history(spark, _responses(spark, root), path)
     return spark.read.parquet(path).select(*HOURLY_HISTORY_COLUMNS)
 
 
@@ -520,6 +573,11 @@ def daily_weather_history(spark: SparkSession, root: str) -> DataFrame:
     return wx.daily_weather(forecast_period_upsert(spark, root))
 
 
+def complete_daily_weather(spark: SparkSession, root: str) -> DataFrame:
+    """One row of weather per region and date: landed values first, forecasts where these are missing."""
+    return wx.complete_daily_weather(read_weather_daily(spark, _weather_path(root)), daily_weather_history(spark, root))
+
+
 def regional_weather(spark: SparkSession, root: str) -> DataFrame:
     """Daily weather of each fire-active region from its latest good forecast."""
     # Active regions need only where surviving detections lie, not every cleaned column.
@@ -546,15 +604,17 @@ UPSERT_KEY = ["source_api", "latitude", "longitude", "timestamp"]
 
 
 def merge_detections(spark: SparkSession, raw: DataFrame, table_path: str) -> None:
-    """Merge raw landed detections into the clean table keyed by detection.
+    """Merge new landing days (UTC) of raw detections into the clean table keyed by detection.
 
-    The latest landing wins; ties go to the row whose raw text sorts last.
+    The latest landing wins; ties go to the row whose raw text sorts last. They only arise within a
+    landing day, so the raw text is not stored.
     """
     text_cols = [c for c in raw.columns if c != "landed_at"]
-    ranked = raw.withColumn("raw_record", F.struct(*[F.col(c).cast("string") for c in text_cols]))
-    clean = det.clean_detections(ranked)
-    table = KeyedTable(spark, table_path, UPSERT_KEY, ["landed_at", "raw_record"], ["date"])
-    table.merge(clean)
+    raw_record = F.struct(*[F.col(c).cast("string") for c in text_cols])
+    table = KeyedTable(spark, table_path, UPSERT_KEY, ["landed_at"], ["date"], ties=("raw_record",))
+    landing_day = F.floor(F.unix_micros("landed_at") / F.lit(86_400_000_000))
+    table.merge_new(raw.withColumn("landing_day", landing_day), "landing_day",
+                    lambda new: det.clean_detections(new.withColumn("raw_record", raw_record)))
 
 
 def read_merged_detections(spark: SparkSession, table_path: str, columns: list[str]) -> DataFrame:
@@ -564,16 +624,12 @@ def read_merged_detections(spark: SparkSession, table_path: str, columns: list[s
 def detection_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Clean detections merged by key, later deliveries replacing earlier ones.
 
-    Everything landed before the latest landing day (UTC) is merged first, then that
-    day is merged into the stored table, touching only the dates it carries. Because
-    a merge keeps the greatest row per key, merging day by day gives the same table.
+    The table stays from run to run, and each run merges the landing days that came or grew since,
+    touching only the dates that these carry.
     """
     raw = _raw(spark, root)
-    day = F.to_date(F.col("landed_at"))
-    last = raw.agg(F.max(day)).first()[0]
-    path = f"{run_dir(spark, 'detection_upsert')}/detections"
-    merge_detections(spark, raw.filter(day < F.lit(last)), path)
-    merge_detections(spark, raw.filter(day == F.lit(last)), path)
+    path = f"{output_dir(spark, 'detection_upsert', root)}/detections"
+    merge_detections(spark, raw, path)
     return read_merged_detections(spark, path, det.clean_detections(raw).columns)
 
 

@@ -23,24 +23,35 @@ def active_edges(daily: DataFrame, grid: GridSpec) -> DataFrame:
     return cand.join(cells.select("date", F.col("cell_id").alias("nbr")), ["date", "nbr"], "left_semi")
 
 
-def component_labels(daily: DataFrame, grid: GridSpec) -> DataFrame:
-    """(date, cell_id, cluster_id): the least cell id of each cell's component that date."""
-    ensure_checkpoint_dir(daily.sparkSession)
-    edges = active_edges(daily, grid).checkpoint()
-    labels = daily.select("date", "cell_id", F.col("cell_id").alias("label")).checkpoint()
+def least_labels(nodes: DataFrame, edges: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """(*within, node, label): the least node that each one reaches over ``edges`` (*within, node, nbr).
+
+    Every edge is given in both directions; ``within`` names columns that split the graph into
+    independent ones. ``nodes`` are unique.
+    """
+    ensure_checkpoint_dir(nodes.sparkSession)
+    edges = edges.checkpoint()
+    labels = nodes.select(*within, "node", F.col("node").alias("label")).checkpoint()
     while True:  # labels only fall, so this ends
-        nl = labels.select("date", F.col("cell_id").alias("nbr"), F.col("label").alias("nl"))
-        nb_min = edges.join(nl, ["date", "nbr"]).groupBy("date", "cell_id").agg(F.min("nl").alias("nl"))
-        step = labels.join(nb_min, ["date", "cell_id"], "left").select(
-            "date", "cell_id", "label", F.least("label", F.coalesce("nl", "label")).alias("new"))
-        jump = step.select("date", F.col("cell_id").alias("new"), F.col("new").alias("hop"))
-        nxt = step.join(jump, ["date", "new"], "left").select(
-            "date", "cell_id", "label", F.least("new", F.coalesce("hop", "new")).alias("new")).checkpoint()
+        nl = labels.select(*within, F.col("node").alias("nbr"), F.col("label").alias("nl"))
+        nb_min = edges.join(nl, [*within, "nbr"]).groupBy(*within, "node").agg(F.min("nl").alias("nl"))
+        step = labels.join(nb_min, [*within, "node"], "left").select(
+            *within, "node", "label", F.least("label", F.coalesce("nl", "label")).alias("new"))
+        jump = step.select(*within, F.col("node").alias("new"), F.col("new").alias("hop"))
+        nxt = step.join(jump, [*within, "new"], "left").select(
+            *within, "node", "label", F.least("new", F.coalesce("hop", "new")).alias("new")).checkpoint()
         changed = nxt.filter(F.col("new") != F.col("label")).limit(1).count()
-        labels = nxt.select("date", "cell_id", F.col("new").alias("label"))
+        labels = nxt.select(*within, "node", F.col("new").alias("label"))
         if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "cluster_id")
+            return labels
+
+
+def component_labels(daily: DataFrame, grid: GridSpec) -> DataFrame:
+    """(date, cell_id, cluster_id): the least cell id of each cell's component that date."""
+    cells = daily.select("date", F.col("cell_id").alias("node"))
+    edges = active_edges(daily, grid).withColumnRenamed("cell_id", "node")
+    labels = least_labels(cells, edges, ("date",))
+    return labels.select("date", F.col("node").alias("cell_id"), F.col("label").alias("cluster_id"))
 
 
 def fire_clusters(daily: DataFrame, grid: GridSpec) -> DataFrame:

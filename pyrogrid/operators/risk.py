@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pyrogrid.operators.grid import GridSpec
@@ -152,3 +152,38 @@ def region_risk_rollup(predictions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("cells_scored"),
         F.count_if(F.col("predicted_fire_next_day") == 1).alias("predicted_positive"),
         F.avg("score").alias("mean_score"), F.max("score").alias("max_score"))
+
+
+def warning_changes(predictions: DataFrame) -> DataFrame:
+    """Cells whose fire warning begins or ends on a date, against the date predicted before it.
+
+    A cell is under warning if any of its predictions for the date says fire; one without predictions
+    is not. Scores are the cell's greatest on each of the two dates.
+    """
+    cells = predictions.groupBy("date", "cell_id").agg(
+        F.min("region_id").alias("region_id"), F.max("predicted_fire_next_day").alias("warned"), F.max("score").alias("score"))
+    # One row per predicted date: bounded by the time span.
+    following = F.broadcast(cells.select("date").distinct().withColumn("next", F.lead("date").over(Window.orderBy("date"))).filter("next is not null"))
+    before = cells.join(following, "date").select(
+        F.col("next").alias("date"), "cell_id", "region_id", F.col("warned").alias("was_warned"), F.col("score").alias("previous_score"))
+    both = cells.unionByName(before, allowMissingColumns=True).groupBy("date", "cell_id").agg(
+        F.min("region_id").alias("region_id"), F.coalesce(F.max("warned"), F.lit(0)).alias("warned"), F.coalesce(F.max("was_warned"), F.lit(0)).alias("was_warned"),
+        F.max("score").alias("score"), F.max("previous_score").alias("previous_score"))
+    change = F.when(F.col("warned") > F.col("was_warned"), "begins").otherwise("ends").alias("change")
+    return both.filter("warned <> was_warned").select("date", "cell_id", "region_id", change, "score", "previous_score")
+
+
+def warning_threshold_curve(labelled: DataFrame) -> DataFrame:
+    """For every whole score: what warning from there on would have caught and missed.
+
+    Counts per whole score come first; the running totals are over these few rows.
+    """
+    fire = F.col("actual_fire_next_day") == 1
+    counts = labelled.groupBy(F.floor("score").cast("double").alias("threshold")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(fire).alias("fires"))
+    upward = Window.orderBy(F.desc("threshold"))
+    curve = counts.select("threshold", F.sum("rows").over(upward).alias("warnings"), F.sum("fires").over(upward).alias("hits"),
+                          F.sum("fires").over(Window.orderBy("threshold").rowsBetween(Window.unboundedPreceding, -1)).alias("below"))
+    curve = curve.select("threshold", "warnings", "hits", F.coalesce("below", F.lit(0)).alias("missed"))
+    found = F.col("hits") + F.col("missed")
+    return curve.select("*", (F.col("hits") / F.col("warnings")).alias("precision"), F.when(found > 0, F.col("hits") / found).alias("recall"))

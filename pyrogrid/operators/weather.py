@@ -70,3 +70,43 @@ def weather_coverage(dates: DataFrame, weather: DataFrame, n_regions: int = 3) -
     joined = grid.join(counts, ["target_date", "region_id"], "left")
     return joined.select("target_date", "region_id",
                          F.coalesce(F.col("weather_rows"), F.lit(0).cast("bigint")).alias("weather_rows"))
+
+
+DAILY_MEASURES = ["temp_mean", "temp_max", "wind_speed_mean", "wind_speed_max", "wind_dir_mean"]
+
+
+def complete_daily_weather(landed: DataFrame, history: DataFrame, n_regions: int = 3) -> DataFrame:
+    """One row per region 1..k and date in either source, each measure settled on its own.
+
+    A measure is the greatest value that was landed for the region and date, else that of the forecast
+    ``history``, else NULL. NaN is no value. ``from_forecast`` counts the measures taken from the history.
+    """
+    def rows(source: DataFrame, name: str) -> DataFrame:
+        measures = [F.nanvl(F.col(c), F.lit(None).cast("double")).alias(c) for c in DAILY_MEASURES]
+        return source.select("region_id", "date", F.struct(*measures).alias(name))
+
+    both = rows(landed, "landed").unionByName(rows(history, "forecast"), allowMissingColumns=True)
+    both = both.filter(F.col("region_id").between(1, n_regions) & F.col("date").isNotNull())
+    known = both.groupBy("region_id", "date").agg(
+        *[F.max(f"{source}.{c}").alias(f"{source}_{c}") for source in ("landed", "forecast") for c in DAILY_MEASURES])
+    taken = [(F.col(f"landed_{c}").isNull() & F.col(f"forecast_{c}").isNotNull()).cast("int") for c in DAILY_MEASURES]
+    return known.select(F.col("region_id").cast("int").alias("region_id"), "date",
+                        *[F.coalesce(f"landed_{c}", f"forecast_{c}").alias(c) for c in DAILY_MEASURES],
+                        sum(taken[1:], taken[0]).alias("from_forecast"))
+
+
+def forecast_drift(hourly: DataFrame) -> DataFrame:
+    """Per region and days of lead time: how far forecasts stray from the newest one of the same hour.
+
+    ``hourly`` has each row's ``fetched_at``. The newest forecast of an hour is that of the latest fetch,
+    and isn't compared with itself. Differences with a missing value on either side are left out.
+    """
+    order = F.struct("fetched_at", "response_id", "period_index")
+    newest = hourly.groupBy("region_id", "timestamp").agg(
+        F.max(order).alias("newest"), F.max_by(F.struct("temperature", "wind_speed_mph"), order).alias("last"))
+    older = hourly.join(newest, ["region_id", "timestamp"]).filter(order < F.col("newest"))
+    lead = F.floor((F.unix_micros("timestamp") - F.unix_micros("fetched_at")) / F.lit(86_400_000_000)).cast("int")
+    warmer = F.col("temperature") - F.col("last.temperature")
+    return older.groupBy("region_id", lead.alias("lead_days")).agg(
+        F.count(F.lit(1)).alias("forecasts"), F.avg(warmer).alias("temp_diff"), F.avg(F.abs(warmer)).alias("temp_abs_diff"),
+        F.avg(F.abs(F.col("wind_speed_mph") - F.col("last.wind_speed_mph"))).alias("wind_abs_diff"))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyrogrid.functions.geo import polygon_geometry
 from pyrogrid.operators.grid import GridSpec, with_cell_bounds
 from pyrogrid.operators.reports import PROPERTIES_SCHEMA, flatten_features
-from pyrogrid.session import table_exists
 from pyrogrid.sources.geojson import read_features, write_features
 from pyrogrid.sources.sinks import write_csv
 
@@ -29,23 +28,11 @@ def require_bounds(df: DataFrame) -> DataFrame:
 def export_map(features: DataFrame, out_dir: str) -> None:
     """Write one GeoJSON Feature per line and a clean CSV copy of the properties."""
     require_bounds(features)
-    _mark(features.sparkSession, out_dir, False)
     write_features(features, f"{out_dir}/features")
     clean = features.drop("geometry")
     if "actual_fire_next_day" in clean.columns:
         clean = clean.drop("actual_fire_next_day")
     write_csv(clean, f"{out_dir}/predictions_clean")
-    _mark(features.sparkSession, out_dir, True)
-
-
-def _mark(spark: SparkSession, out_dir: str, complete: bool) -> None:
-    spark.createDataFrame([(complete,)], "complete boolean").coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/complete")
-
-
-def is_exported(spark: SparkSession, out_dir: str) -> bool:
-    """Whether ``out_dir`` holds a whole export, not one that was stopped or never begun."""
-    marker = f"{out_dir}/complete"
-    return table_exists(spark, marker) and not spark.read.parquet(marker).filter("complete").isEmpty()
 
 
 def scan_prediction_geojson(spark: SparkSession, path: str) -> DataFrame:

@@ -71,11 +71,11 @@ def scan_detection_files(lines: DataFrame, check: bool = True) -> DataFrame:
 def read_detection_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Raw detection rows of every ``.csv`` and ``.txt`` file in ``folder``, aligned by column name.
 
-    Like :func:`scan_detection_files`, without ``file_path`` and ``line_no``. Large files are split
+    Subfolders are read too. Like :func:`scan_detection_files`, without ``file_path`` and ``line_no``. Large files are split
     among tasks; a file's header is the first line of its first part.
     """
     suffixes = ",".join(s.lstrip(".") for s in DETECTION_FILE_SUFFIXES)
-    text = spark.read.option("pathGlobFilter", f"*.{{{suffixes}}}").text(folder)
+    text = spark.read.option("pathGlobFilter", f"*.{{{suffixes}}}").option("recursiveFileLookup", True).text(folder)
     lines = text.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"),
                         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"))
     heads = lines.groupBy("file_path").agg(F.min("place").alias("head"))
