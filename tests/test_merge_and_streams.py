@@ -120,3 +120,20 @@ def test_feature_stream_matches_batch_features(spark, scratch_dir):
     full = predict(expected, burning_neighbors(expected, NATIONAL_GRID), target_dates(clean),
                    empty_weather(spark), NATIONAL_GRID)
     assert_same_rows(sf.read_predictions(spark, preds).collect(), full.collect())
+
+
+def test_reading_many_feature_versions_stays_cheap(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(sf, "MERGE_EVERY", 3)
+    store, current, read = f"{scratch_dir}/store", {}, []
+    for batch in range(20):
+        changed = {(datetime(2024, 7, 1 + k % 5).date(), k): batch for k in (batch % 4, batch % 7, 10 + batch // 9)}
+        current |= changed
+        rows = [(d, c, 1, n, 1.0, 2.0, 3.0, 4.0, n, n) for (d, c), n in changed.items()]
+        df = spark.createDataFrame(rows, "date date, cell_id long, region_id int, hotspot_count long, avg_frp double, max_frp double,"
+                                         " avg_brightness double, max_brightness double, high_conf_count long, nominal_or_high_count long")
+        for _ in range(2 if batch in (8, 13) else 1):  # a batch that is repeated changes nothing
+            sf._write_version(df.coalesce(1), store, batch)
+        found = sf.read_feature_store(spark, store)
+        assert {(r.date, r.cell_id): r.hotspot_count for r in found.collect()} == current
+        read.append(len(sf._covering_blocks(batch + 1)))
+    assert max(read) == 5 and read[17] == 2  # up to two blocks of each size
