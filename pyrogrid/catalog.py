@@ -52,8 +52,16 @@ def _gridded(spark: SparkSession, root: str) -> tuple[DataFrame, g.GridSpec]:
     return g.assign_cells(clean, grid), grid
 
 
+def _gridded_measures(spark: SparkSession, root: str) -> tuple[DataFrame, g.GridSpec]:
+    """Like ``_gridded``, with the columns of daily features alone, for which raw detections are cleaned once."""
+    ensure_checkpoint_dir(spark)
+    measures = det.fire_measures(_raw(spark, root)).checkpoint()
+    grid = g.GridSpec.fit(measures)
+    return g.assign_cells(measures, grid), grid
+
+
 def _daily(spark: SparkSession, root: str) -> tuple[DataFrame, g.GridSpec]:
-    gridded, grid = _gridded(spark, root)
+    gridded, grid = _gridded_measures(spark, root)
     return feat.daily_features(gridded, grid), grid
 
 
@@ -183,13 +191,13 @@ def target_dates(spark: SparkSession, root: str) -> DataFrame:
 
 def active_cells(spark: SparkSession, root: str) -> DataFrame:
     """Distinct cells holding any detection, with their region."""
-    gridded, _ = _gridded(spark, root)
+    gridded, _ = _gridded_measures(spark, root)
     return feat.active_cells(gridded)
 
 
 def representative_points(spark: SparkSession, root: str) -> DataFrame:
     """One forecast point per active region: its lowest active cell's centroid."""
-    gridded, grid = _gridded(spark, root)
+    gridded, grid = _gridded_measures(spark, root)
     return feat.representative_points(feat.active_cells(gridded), grid)
 
 
@@ -271,25 +279,25 @@ def cell_activity_history(spark: SparkSession, root: str) -> DataFrame:
 
 def region_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per date and region: detections, burning cells, fire power and brightness."""
-    gridded, _ = _gridded(spark, root)
+    gridded, _ = _gridded_measures(spark, root)
     return feat.region_daily_summary(gridded)
 
 
 def approx_active_cells(spark: SparkSession, root: str) -> DataFrame:
     """Per date: estimated number of distinct burning cells."""
-    gridded, _ = _gridded(spark, root)
+    gridded, _ = _gridded_measures(spark, root)
     return sketches.approx_active_cells(gridded)
 
 
 def frp_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Per region and date: approximate quantiles of fire radiative power."""
-    gridded, _ = _gridded(spark, root)
+    gridded, _ = _gridded_measures(spark, root)
     return sketches.frp_quantiles(gridded)
 
 
 def heavy_hitter_cells(spark: SparkSession, root: str) -> DataFrame:
     """Cells holding at least 1% of all detections."""
-    gridded, _ = _gridded(spark, root)
+    gridded, _ = _gridded_measures(spark, root)
     return sketches.heavy_hitter_cells(gridded)
 
 

@@ -3,17 +3,19 @@
 Labels are propagated with joins: every cell takes the least label among itself
 and its burning neighbours, then jumps to its label's label (pointer jumping),
 until no label changes. Each round is a pair of equi-joins on (date, cell_id)
-and lineage is cut with a reliable ``checkpoint()`` in the shared checkpoint
-folder, so a lost executor recomputes at most one round.
+and is written to the shared checkpoint folder, so a lost executor recomputes at
+most one round.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pyrogrid.operators.grid import EIGHT_NEIGHBOURS, GridSpec, shift_cells
-from pyrogrid.session import ensure_checkpoint_dir
+from pyrogrid.session import run_dir
 
 
 def active_edges(daily: DataFrame, grid: GridSpec) -> DataFrame:
@@ -27,19 +29,23 @@ def least_labels(nodes: DataFrame, edges: DataFrame, within: tuple[str, ...] = (
     """(*within, node, label): the least node that each one reaches over ``edges`` (*within, node, nbr).
 
     Every edge is given in both directions; ``within`` names columns that split the graph into
-    independent ones. ``nodes`` are unique.
+    independent ones. ``nodes`` are unique. Each round is written and read again: a checkpoint would keep
+    what the optimizer knows about earlier rounds, which doubles with every one.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
+    spark = nodes.sparkSession
+    rounds = run_dir(spark, "least_labels")
     edges = edges.checkpoint()
     labels = nodes.select(*within, "node", F.col("node").alias("label")).checkpoint()
-    while True:  # labels only fall, so this ends
+    for number in count():  # labels only fall, so this ends
         nl = labels.select(*within, F.col("node").alias("nbr"), F.col("label").alias("nl"))
         nb_min = edges.join(nl, [*within, "nbr"]).groupBy(*within, "node").agg(F.min("nl").alias("nl"))
         step = labels.join(nb_min, [*within, "node"], "left").select(
             *within, "node", "label", F.least("label", F.coalesce("nl", "label")).alias("new"))
         jump = step.select(*within, F.col("node").alias("new"), F.col("new").alias("hop"))
         nxt = step.join(jump, [*within, "new"], "left").select(
-            *within, "node", "label", F.least("new", F.coalesce("hop", "new")).alias("new")).checkpoint()
+            *within, "node", "label", F.least("new", F.coalesce("hop", "new")).alias("new"))
+        nxt.write.parquet(f"{rounds}/{number}")
+        nxt = spark.read.parquet(f"{rounds}/{number}")
         changed = nxt.filter(F.col("new") != F.col("label")).limit(1).count()
         labels = nxt.select(*within, "node", F.col("new").alias("label"))
         if changed == 0:

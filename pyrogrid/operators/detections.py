@@ -117,6 +117,17 @@ def surviving_locations(raw: DataFrame, box: StudyBox | None = DEFAULT_BOX) -> D
     return clean_detections(slim, box).select("longitude", "latitude", "date")
 
 
+def fire_measures(raw: DataFrame, box: StudyBox | None = DEFAULT_BOX) -> DataFrame:
+    """Cleaned place, date, fire power, brightness and confidence: all of a detection that daily features need.
+
+    Only the columns behind these are read and cleaned. Where a job needs them more than once, as to fit
+    a grid and then to fill it, checkpointing this narrow table is cheaper than cleaning twice.
+    """
+    df = normalize_columns(raw)
+    used = [c for c in df.columns if c in (*REQUIRED_COLUMNS, "frp", "bright_ti4", "confidence")]
+    return clean_detections(df.select(*used), box).select("longitude", "latitude", "date", "frp", "bright_ti4", "confidence")
+
+
 def require_rows(df: DataFrame, what: str = "detection") -> DataFrame:
     """Fail the run when ``df`` is empty; returns ``df`` unchanged otherwise."""
     if df.isEmpty():

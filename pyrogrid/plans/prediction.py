@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pyrogrid.operators import features as feat
 from pyrogrid.operators import grid as g
-from pyrogrid.operators.detections import (DEFAULT_BOX, StudyBox, clean_detections, require_rows,
+from pyrogrid.operators.detections import (DEFAULT_BOX, StudyBox, clean_detections, fire_measures, require_rows,
                                            surviving_locations)
 from pyrogrid.operators.risk import RiskModel, predict
 from pyrogrid.session import ensure_checkpoint_dir
@@ -88,10 +88,17 @@ def plan_from_gridded(clean: DataFrame, gridded: DataFrame, weather: DataFrame,
     return PredictionPlan(grid, clean, gridded, daily, neighbors, dates, preds)
 
 
-def prepare_clean(raw: DataFrame, opts: PredictionOptions) -> tuple[DataFrame, g.GridSpec]:
-    """Clean (failing when nothing survives), window, and fit or apply the grid."""
-    clean = clean_detections(raw, opts.box)
-    locations = surviving_locations(raw, opts.box)
+def prepare_clean(raw: DataFrame, opts: PredictionOptions, whole: bool = False) -> tuple[DataFrame, g.GridSpec]:
+    """Clean (failing when nothing survives), window, and fit or apply the grid.
+
+    Unless ``whole`` detections are asked for, the columns that features need are cleaned once and
+    checkpointed, as the grid and the features both read them.
+    """
+    if whole:
+        clean, locations = clean_detections(raw, opts.box), surviving_locations(raw, opts.box)
+    else:
+        ensure_checkpoint_dir(raw.sparkSession)
+        clean = locations = fire_measures(raw, opts.box).checkpoint()
     if opts.grid is not None:
         # Fitting a grid fails by itself when nothing survives; a fixed grid needs the check.
         require_rows(locations)
@@ -104,7 +111,7 @@ def prepare_clean(raw: DataFrame, opts: PredictionOptions) -> tuple[DataFrame, g
 
 def build_prediction(raw: DataFrame, weather: DataFrame,
                      opts: PredictionOptions = PredictionOptions()) -> PredictionPlan:
-    """The lazy prediction plan over raw detections and daily weather."""
+    """The prediction plan over raw detections and daily weather; its detections have the columns of features."""
     clean, grid = prepare_clean(raw, opts)
     return plan_from_gridded(clean, g.assign_cells(clean, grid), weather, grid, opts)
 
@@ -136,7 +143,7 @@ def run_prediction_job(spark: SparkSession, raw: DataFrame, weather_path: str |
     ``stage`` is set, ``staged/detections`` (Parquet partitioned by region_id) and
     the topology tables. Row counts are observed while the data is written.
     """
-    clean, grid = prepare_clean(raw, opts)
+    clean, grid = prepare_clean(raw, opts, whole=stage)
     gridded = g.assign_cells(clean, grid)
     counts: dict[str, int] = {}
     if stage:

@@ -261,3 +261,9 @@ def test_merged_tables_only_take_new_batches(spark, scratch_dir, monkeypatch):
         catalog.merge_detections(spark, raw_table(spark, rows), path)
     assert merged == [2, 3, 1]
     assert sorted((r.longitude, r.frp) for r in spark.read.parquet(path).collect()) == [(-121.0, 10.0), (-120.0, 2.0)]
+
+
+def test_a_fire_that_wanders_for_weeks_is_one_incident(spark):
+    grid = GridSpec(-120.0, 30.0, 0.25, 0.25, 90, 3)
+    daily = spark.createDataFrame([(day(n), 3 * n + 1, 1, 5.0) for n in range(90)], "date date, cell_id long, hotspot_count long, max_frp double")
+    assert [tuple(r) for r in fire_incidents(daily, grid).collect()] == [(DAY, 1, day(89), 90, 90, 90, 5.0, DAY, 1)]
