@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyrogrid.functions.text import strip_ws, with_parsed_doubles
 from pyrogrid.functions.time import with_acq_time_norm
 from pyrogrid.functions.wind import wind_direction_deg, wind_speed_mph
-from pyrogrid.operators import backtest, clusters, detections as det, features as feat, grid as g
-from pyrogrid.operators import incidents, reports as rep, risk, sketches, weather as wx
-from pyrogrid.plans import learn, map_export, prediction, publish, weather_job
-from pyrogrid.session import ensure_checkpoint_dir, output_dir, read_table
+from pyrogrid.operators import backtest, clusters, confirmation, detections as det, features as feat, grid as g
+from pyrogrid.operators import incidents, reports as rep, risk, sketches, spread, weather as wx
+from pyrogrid.plans import detection_history, learn, map_export, prediction, publish, weather_job
+from pyrogrid.session import ensure_checkpoint_dir, output_dir, read_table, table_exists
 from pyrogrid.sources import detection_files as files, forecasts as fc
 from pyrogrid.sources.keyed_table import KeyedTable
 from pyrogrid.sources.sinks import stage_parquet
@@ -386,6 +386,12 @@ def live_run_backtest(spark: SparkSession, root: str) -> DataFrame:
     return backtest.replay_daily_runs(gridded, read_weather_daily(spark, _weather_path(root)), g.NATIONAL_GRID)
 
 
+def fire_spread_outlook(spark: SparkSession, root: str) -> DataFrame:
+    """Cells that may burn on each of the seven days after the latest detections, as fires spread and weather changes."""
+    daily, grid = _daily(spark, root)
+    return spread.fire_spread_outlook(daily, complete_daily_weather(spark, root), grid)
+
+
 def region_risk_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Per date and region: cells scored, predicted fires, mean and top score."""
     return risk.region_risk_rollup(_plan(spark, root).predictions)
@@ -638,7 +644,20 @@ def detection_upsert(spark: SparkSession, root: str) -> DataFrame:
     raw = _raw(spark, root)
     path = f"{output_dir(spark, 'detection_upsert', root)}/detections"
     merge_detections(spark, raw, path)
-    return read_merged_detections(spark, path, det.clean_detections(raw).columns)
+    clean = det.clean_detections(raw)
+    return read_merged_detections(spark, path, clean.columns) if table_exists(spark, path) else clean.limit(0)
+
+
+def confirmed_detections(spark: SparkSession, root: str) -> DataFrame:
+    """Every merged detection with the number of other feeds that saw fire within a kilometre that day."""
+    return confirmation.confirmed_detections(detection_upsert(spark, root))
+
+
+def combined_detection_history(spark: SparkSession, root: str) -> DataFrame:
+    """Merged feed detections and those of landed files in one stored table, each detection once."""
+    return detection_history.combine_detections(
+        detection_upsert(spark, root), read_table(spark, root, "detection_files"), UPSERT_KEY,
+        f"{output_dir(spark, 'combined_detection_history', root)}/detections")
 
 
 # ---------------------------------------------------------------- single operators as jobs
