@@ -1,5 +1,8 @@
 """Line dedup across a corpus: drop lines that repeat an earlier one but for one word.
 
+Words stand between white space; in scripts without spaces every character is one. A word that makes up
+much of its line says something new, so lines only count as near if the words that differ are a small part.
+
 Two lines are an edit of one word apart if deleting one word from either, at the same place, or
 from the longer, leaves the same words. So each line's hash and those of all its variants with a
 word deleted are keys, and an equal key finds every near line without comparing pairs: of each
@@ -13,6 +16,7 @@ leaves out no near line, as the tables never count too low.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,24 +26,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pyrogrid.llm.key_counts import classes_of, count_classes, keep_members
-from pyrogrid.llm.words import SPACED, find_words, mix, powers, text_chunks
+from pyrogrid.llm.words import SPACED, find_words, mix, powers, text_chunks, unspaced_characters
 from pyrogrid.session import ensure_checkpoint_dir
 
-#: Lines of fewer words are never dropped; from ``NEAR_WORDS`` on, one word may differ.
-LEAST_WORDS, NEAR_WORDS = 5, 10
+#: Lines of fewer characters, white space aside, are never dropped.
+LEAST_CHARS = 15
+#: A word that differs between near lines is at most one part in so many of its line's characters.
+CHANGED_PART = 5
+#: Words as ``find_words`` and ``unspaced_characters`` see them.
+_WORD = re.compile("[\u0e00-\u0eff\u1000-\u107f\u1780-\u17ff\u3000-\u9fff]|[^\\x20\\x09-\\x0d\u0e00-\u0eff\u1000-\u107f\u1780-\u17ff\u3000-\u9fff]+")
 
 _SAME_PLACE = np.uint64(0xA0761D6478BD642F)
 
 
 @dataclass(frozen=True)
 class _Lines:
-    """Lines of at least ``LEAST_WORDS`` words: their row and number in it, first word and length."""
+    """Lines of at least ``LEAST_CHARS`` characters: their row and number in it, first word and length.
+
+    ``sums`` and ``chars`` are running totals over all words, of hashes and of characters.
+    """
 
     row: np.ndarray
     number: np.ndarray
     first: np.ndarray
     length: np.ndarray
     sums: np.ndarray
+    chars: np.ndarray
 
     def part(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Order-sensitive sums of the words from ``start`` to ``end``, as if they stood at place 0."""
@@ -65,43 +77,51 @@ class _Lines:
         common differ in that word. Role 1 is a whole line, and role 2 a line without one word
         wherever it stood; one of each makes the second line a word longer.
         """
-        long = np.flatnonzero(self.length >= NEAR_WORDS)
-        line = np.repeat(long, self.length[long])
+        every = np.arange(len(self.length))
+        line = np.repeat(every, self.length)
+        place = np.arange(len(line)) - np.repeat(np.cumsum(self.length) - self.length, self.length)
+        word = self.first[line] + place
+        size = self.chars[self.first + self.length] - self.chars[self.first]
+        small = CHANGED_PART * (self.chars[word + 1] - self.chars[word]) <= size[line]
+        line, place = line[small], place[small]
         first, length = self.first[line], self.length[line]
-        place = np.arange(len(line)) - np.repeat(np.cumsum(self.length[long]) - self.length[long], self.length[long])
         rest = self.sums[first + place] - self.sums[first]
         inverse = powers(len(self.sums) + 1, inverse=True)
         rest = rest * inverse[first] + (self.sums[first + length] - self.sums[first + place + 1]) * inverse[first + 1]
         less = mix(rest + (length - 1).astype(np.uint64))
         same = mix(less + _SAME_PLACE * (place + 1).astype(np.uint64))
-        every = np.arange(len(self.length))
         return (np.concatenate([line, every, line]), np.concatenate([same, self.whole(), less]),
                 np.repeat(np.arange(3, dtype=np.int32), [len(line), len(every), len(line)]))
 
 
 def _find_lines(data: np.ndarray, offsets: np.ndarray) -> _Lines:
-    words = find_words(data, offsets, SPACED)
+    words = find_words(data, offsets, SPACED, unspaced_characters(data))
     breaks = np.flatnonzero(data == 10)
     row = np.searchsorted(offsets, words.starts, side="right") - 1
     before = np.searchsorted(breaks, words.starts)
     line = row + before  # grows with every break and every row
     first = np.flatnonzero(np.diff(line, prepend=-1))
     length = np.diff(first, append=len(line))
-    keep = length >= LEAST_WORDS
+    chars = np.zeros(len(data) + 1, dtype=np.int64)
+    np.cumsum((SPACED[data] != 0) & (data & 0xC0 != 0x80), out=chars[1:])  # each character's first byte
+    chars = np.append(chars[words.starts], chars[-1])
+    keep = chars[first + length] - chars[first] >= LEAST_CHARS
     first, length = first[keep], length[keep]
     row = row[first]
     sums = np.zeros(len(line) + 1, dtype=np.uint64)
     np.cumsum(words.hashes * powers(len(line)), out=sums[1:])
-    return _Lines(row, before[first] - np.searchsorted(breaks, offsets)[row], first, length, sums)
+    return _Lines(row, before[first] - np.searchsorted(breaks, offsets)[row], first, length, sums, chars)
 
 
 def _one_word_apart(x: list[str], y: list[str]) -> bool:
-    """Whether the word lists are equal, or one insertion, deletion or exchange of a word apart."""
+    """Whether the word lists are equal, or one insertion, deletion or exchange of a small word apart."""
+    most_x, most_y = (sum(map(len, words)) / CHANGED_PART for words in (x, y))
     same = 0
     while same < min(len(x), len(y)) and x[same] == y[same]:
         same += 1
     x, y = x[same:], y[same:]
-    return x[1:] == y[1:] or x[1:] == y or x == y[1:]
+    small_x, small_y = not x or len(x[0]) <= most_x, not y or len(y[0]) <= most_y
+    return x == y or (small_x and x[1:] == y) or (small_y and x == y[1:]) or (small_x and small_y and x[1:] == y[1:])
 
 
 def _near_pairs(pairs: DataFrame) -> DataFrame:
@@ -109,7 +129,7 @@ def _near_pairs(pairs: DataFrame) -> DataFrame:
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def split(text: str) -> list[str]:
-            return text.encode().lower().split(None)
+            return _WORD.findall(text.encode().lower().decode())
 
         for batch in batches:
             texts = zip(batch.column("text").to_pylist(), batch.column("near_text").to_pylist(), strict=True)
@@ -200,9 +220,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text, ...) with repeated lines taken out of ``text``, and ``n_dropped`` lines.
 
-    Lines end at newlines, and words at white space; A-Z and a-z are the same. A line of
-    ``LEAST_WORDS`` or more words goes if it equals an earlier line, one of ``NEAR_WORDS`` or more
-    also if a word was put in, left out or exchanged. Null texts, and documents without an id, stay
+    Lines end at newlines; A-Z and a-z are the same, as is all white space. A line of ``LEAST_CHARS`` or
+    more characters goes if it equals an earlier line, or does so after one word was put in, left out or
+    exchanged that is at most one part in ``CHANGED_PART`` of its line. Texts of any length are read whole.
+    Null texts, and documents without an id, stay
     as they are; rows that repeat both id and text count as one document. All columns stay; one named
     ``n_dropped`` is replaced.
     """

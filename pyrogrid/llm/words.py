@@ -87,14 +87,32 @@ class Words:
     first: np.ndarray
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Words:
-    """Hash every word of the rows; equal words, with A-Z lower-cased, get equal hashes."""
+def unspaced_characters(data: np.ndarray) -> np.ndarray:
+    """Where a character of a script without spaces starts or ends, as indices into UTF-8 ``data``.
+
+    These are Thai and Lao (U+0E00 to 0EFF), Burmese (U+1000 to 107F), Khmer (U+1780 to 17FF), and Chinese and
+    Japanese (U+3000 to 9FFF). Each takes three bytes, of which the first two tell.
+    """
+    leads = np.flatnonzero(data[:-2] >= 0xE0)
+    pair = data[leads].astype(np.uint16) << 8 | data[leads + 1]
+    ranges = ((0xE0B8, 0xE0BB), (0xE180, 0xE181), (0xE19E, 0xE19F), (0xE380, 0xE9BF))
+    found = leads[np.any([(pair >= low) & (pair <= high) for low, high in ranges], axis=0)]
+    return np.concatenate([found, found + 3])
+
+
+def find_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray, breaks: np.ndarray | None = None) -> Words:
+    """Hash every word of the rows; equal words, with A-Z lower-cased, get equal hashes.
+
+    A word also ends, and the next begins, at each of ``breaks``.
+    """
     mapped = table[data]
     inside = np.zeros(len(data) + 1, dtype=bool)
     inside[:-1] = mapped != 0
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     begins[offsets] = inside[offsets]  # a word ends with its row
+    if breaks is not None:
+        begins[breaks] = inside[breaks]
     starts = np.flatnonzero(begins)
     first = np.searchsorted(starts, offsets)
     # Separators are 0, so a word's sum may run on to the start of the next word.

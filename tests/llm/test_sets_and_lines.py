@@ -129,7 +129,8 @@ def test_benchmark_passages_equal_brute_force(spark, block_chars):
 def test_repeated_lines_equal_brute_force(spark):
     draw = random.Random(7)
     vocabulary = ["".join(draw.choices("abcd", k=4)) for _ in range(50)]
-    lines = [draw.choices(vocabulary, k=n) for n in (3, 5, 8, 9, 10, 11, 12, 30) for _ in range(4)]
+    lines = [draw.choices(vocabulary, k=n) for n in (2, 3, 4, 5, 6, 8, 11, 12, 30) for _ in range(4)]
+    lines += [["copyright", "2023", "example", "incorporated"], ["internationalization"], list("生きた言葉は町の中で毎日少しずつ変わる"), ["see", *"ราคานี้รวมภาษีแล้ว"]]
     texts: list[str | None] = [None, "", "\n\n"]
     for _ in range(50):
         own = []
@@ -137,6 +138,9 @@ def test_repeated_lines_equal_brute_force(spark):
             line, change, at = list(line), draw.choice("===xid"), draw.randrange(len(line))
             if change != "=":
                 line[at : at + (change != "i")] = [] if change == "d" else [draw.choice(vocabulary)]
+            if max(line, default="") > "z":
+                own.append("".join(line))
+                continue
             own.append(" ".join(line).upper() if draw.random() < 0.1 else "  ".join(line))
         texts.append("\n".join(own))
 
@@ -144,21 +148,21 @@ def test_repeated_lines_equal_brute_force(spark):
         if x == y:
             return True
         short, long = sorted((x, y), key=len)
-        if len(long) < 10 or len(long) - len(short) > 1:
-            return False
         if len(short) == len(long):
-            return sum(a != b for a, b in zip(x, y, strict=True)) == 1
-        return any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
+            differ = [i for i in range(len(x)) if x[i] != y[i]]
+            return len(differ) == 1 and all(5 * len(line[differ[0]]) <= len("".join(line)) for line in (x, y))
+        return any(long[:i] + long[i + 1 :] == short and 5 * len(long[i]) <= len("".join(long)) for i in range(len(long)))
 
     before: list[list[str]] = []
     wanted = {}
     for k, text in enumerate(texts):
         kept = []
         for line in (text or "").split("\n"):
-            words = line.lower().split()
-            if len(words) < 5 or not any(near(words, b) for b in before):
+            words = re.findall(r"[\u0e00-\u0eff\u3000-\u9fff]|[^\s\u0e00-\u0eff\u3000-\u9fff]+", line.lower())
+            long = len("".join(words)) >= 15
+            if not long or not any(near(words, b) for b in before):
                 kept.append(line)
-            if len(words) >= 5:
+            if long:
                 before.append(words)
         wanted[k] = None if text is None else "\n".join(kept)
     found = line_dedup.drop_repeated_lines(table(spark, texts))
