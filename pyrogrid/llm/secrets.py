@@ -23,11 +23,15 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 ASSIGN_LEAST, ACCESS_LEAST = 6, 20
 KINDS = ("assign", "access", "hex", "literal")
 
-#: What follows a name in an assignment: an operator, then a quoted literal, a bare one, or a name.
+#: An assignment: a name, perhaps its type, an operator, then a quoted literal or something bare, which is
+#: code if a bracket follows.
 _PAIR = re.compile(
-    r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["'\]]{0,2}[\x20\t]*+(?::=|=>|=(?!=)|:(?![:/]))[\x20\t]*+"""
-    r"""(?:"([^"\n\\]*)"|'([^'\n\\]*)'|([^\s"',;(){}\[\]]++))""", re.ASCII)
+    r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["'\]]{0,2}"""
+    r"""(?:[\x20\t]*+:[\x20\t]*+[A-Za-z_][\w.]*+(?:[\[<][\w.,|?\x20\[\]<>]{0,60}[\]>])?[?]?(?=[\x20\t]*+=[^=]))?"""
+    r"""[\x20\t]*+(?::=|=>|=(?!=)|:(?![:/]))[\x20\t]*+"""
+    r"""(?:"((?:[^"\n\\]|\\.)*+)"|'((?:[^'\n\\]|\\.)*+)'|([^\s"',;(){}\[\]]++)(?P<code>[(\[{]?))""", re.ASCII)
 _SIGN = re.compile("[=:]")
+_DIGIT = re.compile("[0-9]")
 _NAME = re.compile(r"[$]?\{?([A-Za-z_][\w.-]*)\}?", re.ASCII)
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 
@@ -51,9 +55,15 @@ def name_score(name: str) -> float:
 
 
 def literal_score(value: str) -> float:
-    """0 to 1: how much ``value`` looks like a secret rather than a word, a number or a placeholder."""
-    if len(value) < 6 or value.lower() in PLACEHOLDERS or len(set(value)) < 4 or " " in value:
+    """0 to 1: how much ``value`` looks like a secret rather than a word, a number or a placeholder.
+
+    A phrase counts as a passphrase, which only strongly sensitive names make a secret, unless it speaks
+    of secrets itself, as prompts and messages do.
+    """
+    if len(value) < 6 or value.lower() in PLACEHOLDERS or len(set(value)) < 4:
         return 0.0
+    if " " in value:
+        return 0.0 if any(part.lower() in SENSITIVE for part in _PARTS.findall(value)) else 0.62
     kinds = sum(bool(re.search(p, value)) for p in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
     return {1: 0.4, 2: 0.8}.get(kinds, 1.0) if not value.isdigit() else 0.3
 
@@ -67,11 +77,17 @@ def assigned_literals(text: str) -> list[tuple[int, int, float]]:
         begin, end = max(at, text.rfind("\n", at, sign.start()) + 1), text.find("\n", sign.end())
         end = len(text) if end < 0 else end
         for pair in _PAIR.finditer(text, begin, end):
-            group = pair.lastindex
-            source = _NAME.fullmatch(pair[4]) if group == 4 else None
-            span = of_name.get(source[1]) if source else None  # a name that holds a constant, or else a literal
-            if span is None:
-                span = pair.span(group)
+            bare = pair[4]
+            if bare is None:
+                span = pair.span(2 if pair[2] is not None else 3)
+            else:
+                source = _NAME.fullmatch(bare)
+                span = of_name.get(source[1]) if source and not pair["code"] else None  # a name that holds a constant
+                if span is None and not pair["code"] and _DIGIT.search(bare):
+                    span = pair.span(4)
+            if span is None:  # an expression, another name or a word: the name holds no known literal now
+                of_name.pop(pair[1], None)
+                continue
             of_name[pair[1]] = span
             literals.setdefault(span, set()).add(pair[1])
         at = end

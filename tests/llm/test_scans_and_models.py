@@ -55,6 +55,26 @@ def test_secrets_by_shape_and_by_assignment(spark):
     assert found[8] == [("assign", 0, 17)]
 
 
+@pytest.mark.parametrize(("text", "literals"), [  # all invented for this test
+    ('password: str = "Zx81kfj20Q!"', ["Zx81kfj20Q!"]),
+    ('const password: string = "Zx81kfj20Q!";', ["Zx81kfj20Q!"]),
+    ("tokens: dict[str, int] = {}", []),
+    (r'db_password = "ab\"c9Zx81kf"', [r'ab\"c9Zx81kf']),
+    ('passphrase = "correct horse battery staple"', ["correct horse battery staple"]),
+    ('password = "Please enter your password"', []),
+    ('key = "correct horse battery staple"', []),
+    ("token = get_token(user)", []),
+    ('x.password = os.environ["DB_PASS_1"]', []),
+    ("password = settings.database.password", []),
+    ("DB_PASSWORD=s3cr3tvalue", ["s3cr3tvalue"]),
+    ('a = "x1y2z3w4"\na = load(1)\npassword = a', []),
+    ('a = "x1y2z3w4"\nb = a\npassword = b', ["x1y2z3w4"]),
+    ("secret: " + '"' + "\\" * 9999, []),
+])
+def test_literals_of_sensitive_names(text, literals):
+    assert [text[start:end] for start, end, _ in secrets.assigned_literals(text)] == literals
+
+
 def digits(match: re.Match) -> str:
     return re.sub("[^0-9]", "", match[0])
 
