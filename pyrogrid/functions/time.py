@@ -7,6 +7,8 @@ below them), so repeated references multiply generated code.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ MISSING_TIME_TEXT = ["", "nan", "NaN", "None"]
 
 # A normalised time that reads as 'HH:mm' on a 24-hour clock.
 VALID_HH_MM = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
+# The same without a colon; minutes may have further leading zeros.
+VALID_HHMM = r"^([01][0-9]|2[0-3])0*[0-5]?[0-9]$"
 
 
 def zfill(c: Column, width: int) -> Column:
@@ -24,6 +28,28 @@ def zfill(c: Column, width: int) -> Column:
     return F.lpad(c, F.greatest(F.lit(width), F.length(c)), F.lit("0"))
 
 
+def _cleaned_time(t: Column) -> Column:
+    """A stripped raw time as ``first:second`` part, zero-filled, or as its mere digits; NULL for none."""
+    first = F.substring_index(t, ":", 1)
+    second = F.substring_index(F.substring_index(t, ":", 2), ":", -1)
+    return (F.when(t.isin(*MISSING_TIME_TEXT), F.lit(None).cast("string"))
+            .when(t.contains(":"), F.concat(zfill(first, 2), F.lit(":"), zfill(second, 2)))
+            .otherwise(F.regexp_replace(F.substring_index(t, ".", 1), "[^0-9]", "")))
+
+
+def _filled_digits(t: Column) -> Column:
+    return F.when(t.contains(":"), t).when(t != "", zfill(t, 4))
+
+
+def _split_digits(t: Column) -> Column:
+    parts = F.concat(F.substring(t, 1, 2), F.lit(":"), F.substring(t, 3, 1 << 30))
+    return F.when(t.contains(":"), t).when(t.rlike(VALID_HHMM), parts)
+
+
+# The steps of normalising a time; each uses the text of the one before several times.
+_TIME_STEPS = [strip_ws, _cleaned_time, _filled_digits, _split_digits]
+
+
 def normalize_acq_time(c: Column | str) -> Column:
     """A raw acquisition time as ``HH:MM`` text, or NULL.
 
@@ -34,23 +60,19 @@ def normalize_acq_time(c: Column | str) -> Column:
       (none gives NULL), zero-filled to four characters and split after two;
       hours must be 0-23 and minutes 0-59 as integers.
     """
-    s = strip_ws(c)
-    first = F.substring_index(s, ":", 1)
-    second = F.substring_index(F.substring_index(s, ":", 2), ":", -1)
-    with_colon = F.concat(zfill(first, 2), F.lit(":"), zfill(second, 2))
-    digits = F.regexp_replace(F.substring_index(s, ".", 1), "[^0-9]", "")
-    padded = zfill(digits, 4)
-    hh, mm = F.substring(padded, 1, 2), F.substring(padded, 3, 1 << 30)
-    ok = (digits != "") & hh.try_cast("int").between(0, 23) & mm.try_cast("int").between(0, 59)
-    digit_form = F.when(ok, F.concat(hh, F.lit(":"), mm))
-    return (F.when(s.isNull() | s.isin(*MISSING_TIME_TEXT), F.lit(None).cast("string"))
-            .when(s.contains(":"), with_colon)
-            .otherwise(digit_form))
+    return reduce(lambda t, step: step(t), _TIME_STEPS, c)
 
 
 def with_acq_time_norm(df: DataFrame, src: str = "acq_time", out: str = "acq_time_norm") -> DataFrame:
-    """Add ``out``, the normalised form of the raw acquisition time ``src``."""
-    return df.withColumn(out, normalize_acq_time(src))
+    """Add ``out``, the normalised form of the raw acquisition time ``src``.
+
+    Every step is a projection of its own: as one expression, the steps would repeat each other so often
+    that the generated code is too long for the JVM to compile, and cleaning takes several times as long.
+    """
+    df = df.withColumn(out, _TIME_STEPS[0](src))
+    for step in _TIME_STEPS[1:]:
+        df = df.withColumn(out, step(F.col(out)))
+    return df
 
 
 def detection_timestamp(acq_date: Column | str, acq_time_norm: Column | str) -> Column:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyrogrid import catalog
+from pyrogrid.operators.detections import clean_detections
 from pyrogrid.session import read_table
 from tests.conftest import data_dir
+from tests.helpers import detection, raw_table
 
 
 def plan_text(df) -> str:
@@ -25,3 +27,8 @@ def test_weather_scan_reads_only_needed_columns(spark):
     text = plan_text(df)
     assert "PushedFilters: [IsNotNull(severity_score), GreaterThan(severity_score,50.0)]" in text
     assert "ReadSchema: struct<state:string,severity_score:double>" in text
+
+
+def test_cleaning_normalises_each_time_once(spark):
+    text = plan_text(clean_detections(raw_table(spark, [detection(-100, 40, "2024-07-01")])))
+    assert text.count("regexp_replace(") == 1
