@@ -59,10 +59,8 @@ def read_features(spark: SparkSession, path: str, properties: T.StructType) -> D
     """One row per feature (type, geometry, properties) from line-delimited or collection files."""
     schema = _document_schema(properties)
     lines = spark.read.option("pathGlobFilter", "*.{txt,json,geojsonl,ndjson}").text(path)
-    docs = lines.select(F.from_json("value", schema).alias("d")).select("d.*")
-    whole = spark.read.option("pathGlobFilter", "*.geojson").option("recursiveFileLookup", "true") \
-        .text(path, wholetext=True)
-    docs = docs.unionByName(whole.select(F.from_json("value", schema).alias("d")).select("d.*"))
-    singles = docs.filter(F.col("type") == "Feature").select("type", "geometry", "properties")
-    nested = docs.filter(F.col("type") == "FeatureCollection").select(F.inline("features"))
-    return singles.unionByName(nested)
+    whole = spark.read.option("pathGlobFilter", "*.geojson").option("recursiveFileLookup", "true").text(path, wholetext=True)
+    docs = lines.unionByName(whole).select(F.from_json("value", schema).alias("d"))
+    # One generator for both forms, so that every document is parsed once.
+    kind, single = F.col("d.type"), F.struct("d.type", "d.geometry", "d.properties")
+    return docs.select(F.inline(F.when(kind == "Feature", F.array(single)).when(kind == "FeatureCollection", F.col("d.features"))))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyrogrid import catalog
 from pyrogrid.operators.detections import clean_detections
 from pyrogrid.session import read_table
+from pyrogrid.sources.geojson import read_features
 from tests.conftest import data_dir
 from tests.helpers import detection, raw_table
 
@@ -32,3 +33,9 @@ def test_weather_scan_reads_only_needed_columns(spark):
 def test_cleaning_normalises_each_time_once(spark):
     text = plan_text(clean_detections(raw_table(spark, [detection(-100, 40, "2024-07-01")])))
     assert text.count("regexp_replace(") == 1
+
+
+def test_map_features_are_parsed_once(spark, scratch_dir):
+    spark.createDataFrame([("{}",)], "value string").write.text(f"{scratch_dir}/map")
+    features = read_features(spark, f"{scratch_dir}/map", spark.range(1).schema)
+    assert features._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 2  # in lines, and in whole files
