@@ -1,28 +1,22 @@
 """Connected fire clusters: per date, components of burning cells over the 8-neighbour grid.
 
-Labels are propagated with joins: every cell takes the least label among itself
-and its burning neighbours, then jumps to its label's label (pointer jumping),
-until no label changes. Each round is a pair of equi-joins on (date, cell_id)
-and is written to the shared checkpoint folder, so a lost executor recomputes at
-most one round.
+A date's burning cells are at most as many as the grid has cells, however many detections there are, so
+each date is labelled within one task. Graphs that have no such bound, as fires followed over the whole
+season, are labelled with joins: every node takes the least label among itself and its neighbours, then
+jumps to its label's label (pointer jumping), until no label changes. Each round is written to the shared
+checkpoint folder, so a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
 
 from itertools import count
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pyrogrid.operators.grid import EIGHT_NEIGHBOURS, GridSpec, shift_cells
-from pyrogrid.session import run_dir
-
-
-def active_edges(daily: DataFrame, grid: GridSpec) -> DataFrame:
-    """(date, cell_id, nbr) for every pair of adjacent cells burning on the same date."""
-    cells = daily.select("date", "cell_id")
-    cand = shift_cells(cells, grid, EIGHT_NEIGHBOURS, "cell_id", "nbr")
-    return cand.join(cells.select("date", F.col("cell_id").alias("nbr")), ["date", "nbr"], "left_semi")
+from pyrogrid.operators.grid import GridSpec
+from pyrogrid.session import ensure_checkpoint_dir, run_dir
 
 
 def least_labels(nodes: DataFrame, edges: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
@@ -54,15 +48,32 @@ def least_labels(nodes: DataFrame, edges: DataFrame, within: tuple[str, ...] = (
 
 def component_labels(daily: DataFrame, grid: GridSpec) -> DataFrame:
     """(date, cell_id, cluster_id): the least cell id of each cell's component that date."""
-    cells = daily.select("date", F.col("cell_id").alias("node"))
-    edges = active_edges(daily, grid).withColumnRenamed("cell_id", "node")
-    labels = least_labels(cells, edges, ("date",))
-    return labels.select("date", F.col("node").alias("cell_id"), F.col("label").alias("cluster_id"))
+    n_rows = grid.n_rows
+
+    def label(cells: pd.DataFrame) -> pd.DataFrame:
+        parent = {c: c for c in cells["cell_id"].tolist()}
+
+        def least(c: int) -> int:
+            while parent[c] != c:
+                parent[c] = c = parent[parent[c]]
+            return c
+
+        for c in parent:
+            row = c % n_rows
+            below, above = [c - 1, c - n_rows - 1] if row else [], [c - n_rows + 1] if row < n_rows - 1 else []
+            for near in (c - n_rows, *below, *above):  # the other four neighbours find this cell
+                if near in parent:
+                    a, b = least(c), least(near)
+                    parent[max(a, b)] = min(a, b)
+        return cells.assign(cluster_id=[least(c) for c in cells["cell_id"].tolist()])
+
+    return daily.select("date", "cell_id").groupBy("date").applyInPandas(label, "date date, cell_id long, cluster_id long")
 
 
 def fire_clusters(daily: DataFrame, grid: GridSpec) -> DataFrame:
     """Per (date, cell): its cluster (least cell id), the cluster's cells and hotspots."""
-    labels = component_labels(daily, grid)
+    ensure_checkpoint_dir(daily.sparkSession)
+    labels = component_labels(daily, grid).checkpoint()  # read for the clusters' figures and for their cells
     cells = daily.select("date", "cell_id", "hotspot_count").join(labels, ["date", "cell_id"])
     stats = cells.groupBy("date", "cluster_id").agg(
         F.count(F.lit(1)).alias("cluster_cells"), F.sum("hotspot_count").alias("cluster_hotspots"))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import defaultdict
 
 from pyrogrid import catalog
-from pyrogrid.operators.clusters import cluster_daily_summary, fire_clusters
+from pyrogrid.operators.clusters import cluster_daily_summary, component_labels, fire_clusters
 from pyrogrid.operators.grid import GridSpec
 from pyrogrid.plans import map_export
 from pyrogrid.plans.learn import split_by_date
@@ -54,6 +55,17 @@ def test_clusters_match_union_find(spark):
     assert_same_rows(got, brute_force_clusters(daily.collect(), grid))
 
 
+def test_winding_cluster_takes_no_rounds(spark):
+    # Every other column burns, joined in turn at its top and its bottom.
+    grid = GridSpec(0.0, 0.0, 1.0, 1.0, 21, 20, 1)
+    cells = [c * 20 + r for c in range(21) for r in range(20) if c % 2 == 0 or r == (19 if c % 4 == 1 else 0)]
+    daily = spark.createDataFrame([(dt.date(2024, 7, 1), c) for c in cells], "date date, cell_id long")
+    spark.sparkContext.setJobGroup("labels", "component labels")
+    labels = component_labels(daily, grid)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("labels")
+    assert sorted((r.cell_id, r.cluster_id) for r in labels.collect()) == [(c, 0) for c in cells]
+
+
 def test_cluster_summary_matches_union_find(spark):
     root = data_dir("sf0.001")
     daily = catalog.daily_features(spark, root)
