@@ -9,7 +9,7 @@ from datetime import date, timedelta
 import pytest
 
 from pyrogrid.catalog import UPSERT_KEY
-from pyrogrid.operators.confirmation import confirmed_detections
+from pyrogrid.operators.confirmation import confirmed_detections, near_tiles
 from pyrogrid.operators.detections import NoDetectionsError, clean_detections
 from pyrogrid.operators.grid import GridSpec
 from pyrogrid.operators.spread import fire_spread_outlook
@@ -38,6 +38,25 @@ def test_confirmation_equals_all_pairs(spark):
     assert len(set(wanted.values())) > 2
 
 
+def test_near_tiles_meet_across_blocks(spark):
+    # 20 x 20 neighbouring tiles, thus over several blocks; two steps apart, points can still be within reach.
+    tiles = [(band, tile) for band in range(6650, 6670) for tile in range(-9010, -8990)]
+    feeds = spark.createDataFrame([(date(2024, 7, 1), *t, ["a"]) for t in tiles], "date date, band long, tile long, feeds array<string>")
+    found = [((r.band, r.tile), (r.near_band, r.near_tile)) for r in near_tiles(feeds).collect()]
+    pairs = set(found)
+    assert len(found) == len(pairs)
+    side = math.degrees(1 / 6371) * 2 / 3
+
+    def west(t):
+        return t[1] * side / math.cos(math.radians(t[0] * side))
+
+    for a in tiles:
+        for b in tiles:
+            gap = abs(west(a) - west(b)) * math.cos(math.radians(a[0] * side)) / side
+            if a != b and abs(a[0] - b[0]) <= 2 and gap < 2.4:
+                assert (a, b) in pairs
+
+
 def test_outlook_spreads_day_by_day(spark):
     grid = GridSpec(0.0, 0.0, 1.0, 1.0, 5, 5, 1)
     start = date(2024, 7, 1)
