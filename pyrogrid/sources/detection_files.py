@@ -55,13 +55,15 @@ def scan_detection_files(lines: DataFrame, check: bool = True) -> DataFrame:
         raise NoDetectionFilesError("No .csv or .txt detection file was found")
     headers = readable.filter(F.col("line_no") == 1).select(
         "file_path", _header_names(F.col("line")).alias("header"))
+    # Where each column stands is the same for all lines of a file, so it is looked up once; -1 is nowhere.
+    headers = headers.select("file_path", F.size("header").alias("width"), *[
+        (F.array_position("header", F.lit(c)).cast("int") - 1).alias(f"place_of_{c}") for c in FILE_DETECTION_COLUMNS])
     data = readable.filter((F.col("line_no") > 1) & ~_blank(F.col("line"))).select(
         "file_path", "line_no", F.split(F.col("line"), ",", -1).alias("fields"))
-    rows = data.join(headers, "file_path", "inner").filter(F.size("fields") == F.size("header"))
+    rows = data.join(headers, "file_path", "inner").filter(F.size("fields") == F.col("width"))
 
     def field(name: str) -> Column:
-        pos = F.array_position(F.col("header"), F.lit(name))
-        v = F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
+        v = F.get("fields", F.col(f"place_of_{name}"))
         return F.when(v != "", v).alias(name)
 
     return rows.select("file_path", F.col("line_no").cast("int").alias("line_no"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from datetime import date, timedelta
 
 import pytest
@@ -13,7 +14,7 @@ from pyrogrid.operators.confirmation import confirmed_detections, near_tiles
 from pyrogrid.operators.detections import NoDetectionsError, clean_detections
 from pyrogrid.operators.grid import GridSpec
 from pyrogrid.operators.spread import fire_spread_outlook
-from pyrogrid.plans.detection_history import combine_detections
+from pyrogrid.plans.detection_history import combine_detections, file_detections
 from tests.helpers import detection, raw_table
 
 
@@ -114,3 +115,15 @@ def test_history_holds_each_detection_once(spark, scratch_dir):
     assert combine_detections(feed, lines.limit(0), UPSERT_KEY, f"{scratch_dir}/feed").count() == 1
     with pytest.raises(NoDetectionsError):
         combine_detections(feed.limit(0), lines.limit(0), UPSERT_KEY, f"{scratch_dir}/none")
+
+
+def test_code_for_landed_files_is_short_enough_to_compile(spark, capsys):
+    lines = spark.createDataFrame([("in/A_1.csv", 1, "latitude,longitude,acq_date,acq_time")], "file_path string, line_no int, line string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # or else the code is only made during the run
+    try:
+        file_detections(lines).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM leaves longer methods uncompiled
