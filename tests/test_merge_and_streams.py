@@ -10,6 +10,7 @@ from pyrogrid import catalog
 from pyrogrid.operators.detections import clean_detections
 from pyrogrid.operators.features import daily_features
 from pyrogrid.operators.grid import NATIONAL_GRID, assign_cells
+from pyrogrid.sources.keyed_table import pick_winners
 from pyrogrid.streaming import features as sf
 from pyrogrid.streaming import ingest
 from tests.conftest import assert_same_rows
@@ -137,3 +138,11 @@ def test_reading_many_feature_versions_stays_cheap(spark, scratch_dir, monkeypat
         assert {(r.date, r.cell_id): r.hotspot_count for r in found.collect()} == current
         read.append(len(sf._covering_blocks(batch + 1)))
     assert max(read) == 5 and read[17] == 2  # up to two blocks of each size
+
+
+def test_ties_decide_and_are_left_out(spark):
+    rows = spark.createDataFrame([(1, 5, "kept", "b"), (1, 5, "lost", "a"), (1, 4, "old", "z"), (None, 1, "only", None)],
+                                 "k int, at int, v string, tie string")
+    found = pick_winners(rows, ["k"], ["at"], ties=("tie",))
+    assert found.columns == ["k", "at", "v"]
+    assert {tuple(r) for r in found.collect()} == {(1, 5, "kept"), (None, 1, "only")}
