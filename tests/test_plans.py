@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyrogrid import catalog
+from pyrogrid.functions.text import with_parsed_doubles
 from pyrogrid.operators.detections import clean_detections
 from pyrogrid.session import read_table
 from pyrogrid.sources.geojson import read_features
@@ -39,3 +40,10 @@ def test_map_features_are_parsed_once(spark, scratch_dir):
     spark.createDataFrame([("{}",)], "value string").write.text(f"{scratch_dir}/map")
     features = read_features(spark, f"{scratch_dir}/map", spark.range(1).schema)
     assert features._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 2  # in lines, and in whole files
+
+
+def test_measures_are_read_without_taking_texts_apart(spark):
+    texts = ["12", " 1.5\t", "\n-2e3 ", "", "  ", "NaN", "Infinity", "1d", "0x1p3", "1 2", "1e999", "+.5", "--1", None]  # made up for the test
+    found = with_parsed_doubles(spark.createDataFrame([(t,) for t in texts], "frp string"), ["frp"])
+    assert [r.frp for r in found.collect()] == [12.0, 1.5, -2000.0, *[None] * 8, 0.5, None, None]
+    assert "translate(" not in found._jdf.queryExecution().toString()
