@@ -7,6 +7,7 @@ from pyrogrid.functions.text import with_parsed_doubles
 from pyrogrid.operators.detections import clean_detections
 from pyrogrid.session import read_table
 from pyrogrid.sources.geojson import read_features
+from pyrogrid.streaming.ingest import first_deliveries
 from tests.conftest import data_dir
 from tests.helpers import detection, raw_table
 
@@ -47,3 +48,9 @@ def test_measures_are_read_without_taking_texts_apart(spark):
     found = with_parsed_doubles(spark.createDataFrame([(t,) for t in texts], "frp string"), ["frp"])
     assert [r.frp for r in found.collect()] == [12.0, 1.5, -2000.0, *[None] * 8, 0.5, None, None]
     assert "translate(" not in found._jdf.queryExecution().toString()
+
+
+def test_first_deliveries_are_found_without_sorting_whole_rows(spark):
+    raw = raw_table(spark, [detection(-120.0, 38.0, "2024-07-01")])
+    plan = plan_text(first_deliveries(raw))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
