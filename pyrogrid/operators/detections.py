@@ -117,6 +117,26 @@ def surviving_locations(raw: DataFrame, box: StudyBox | None = DEFAULT_BOX) -> D
     return clean_detections(slim, box).select("longitude", "latitude", "date")
 
 
+def surviving_corners(raw: DataFrame, box: StudyBox | None = DEFAULT_BOX) -> DataFrame:
+    """Corners of boxes around all rows that survive cleaning, with their dates: enough to fit a grid.
+
+    There is one box for each spelling of an acquisition date and time, so these are cleaned once per
+    spelling instead of once per row. Extremes of longitude, latitude and date are those of
+    ``surviving_locations``, and there is no corner when no row survives.
+    """
+    df = with_parsed_doubles(normalize_columns(raw).select(*REQUIRED_COLUMNS), ["longitude", "latitude"])
+    lon, lat = F.col("longitude"), F.col("latitude")
+    usable = lon.isNotNull() & lat.isNotNull()
+    if box is not None:
+        usable = usable & box.contains(lon, lat)
+    places = df.select("acq_date", "acq_time", F.when(usable, lon).alias("lon"), F.when(usable, lat).alias("lat"))
+    boxes = places.groupBy("acq_date", "acq_time").agg(*[
+        F.struct(of("lon").alias("longitude"), of("lat").alias("latitude")).alias(name)
+        for name, of in (("south_west", F.min), ("north_east", F.max))])
+    corners = boxes.select("acq_date", "acq_time", F.inline(F.array("south_west", "north_east")))
+    return clean_detections(corners, box).select("longitude", "latitude", "date")
+
+
 def fire_measures(raw: DataFrame, box: StudyBox | None = DEFAULT_BOX) -> DataFrame:
     """Cleaned place, date, fire power, brightness and confidence: all of a detection that daily features need.
 

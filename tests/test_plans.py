@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyrogrid import catalog
 from pyrogrid.functions.text import with_parsed_doubles
-from pyrogrid.operators.detections import clean_detections
+from pyrogrid.operators.detections import clean_detections, surviving_corners, surviving_locations
+from pyrogrid.operators.grid import GridSpec
+from pyrogrid.plans.prediction import latest_window
 from pyrogrid.session import read_table
 from pyrogrid.sources.geojson import read_features
 from pyrogrid.streaming.ingest import first_deliveries
@@ -54,3 +56,14 @@ def test_first_deliveries_are_found_without_sorting_whole_rows(spark):
     raw = raw_table(spark, [detection(-120.0, 38.0, "2024-07-01")])
     plan = plan_text(first_deliveries(raw))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_grid_is_fitted_with_one_cleaning_for_each_spelling_of_a_time(spark):
+    rows = [detection(-120.0 + i, 38.0 - i / 2, "2024-07-01") for i in range(9)]
+    rows += [detection(-119.0, 45.5, " 2024-07-02", "9:30"),  # the rest is outside the box or corrupted on purpose
+             detection(-70.0, 49.0, "2024-07-02", "2460"), detection(10.0, 40.0, "2024-07-01"), detection("n/a", 25.0, "2024-07-01")]
+    raw = raw_table(spark, rows)
+    corners = surviving_corners(raw)
+    assert corners.count() == 4  # two for each usable spelling
+    assert GridSpec.fit(corners) == GridSpec.fit(surviving_locations(raw))
+    assert latest_window(clean_detections(raw), 1, corners).count() == 1
