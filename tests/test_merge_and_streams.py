@@ -98,6 +98,23 @@ def test_earlier_landing_that_arrives_later_lowers_the_stored_time(spark, scratc
         -120.0: hours(3).timestamp(), -120.5: hours(1).timestamp(), -121.0: hours(2).timestamp()}
 
 
+def test_more_detections_are_compared_in_more_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", 2)
+    raw, table, compared = raw_table(spark, deliveries()), f"{scratch_dir}/clean", []
+    spread = ingest.spread_over_tasks
+
+    def noted(df, rows, *key):
+        dealt = spread(df, rows, *key)
+        compared.append((rows, dealt.rdd.getNumPartitions() * 2 >= rows))
+        return dealt
+
+    monkeypatch.setattr(ingest, "spread_over_tasks", noted)
+    for batch in (raw, raw):  # the second one is a replay
+        ingest.append_new_detections(batch, table)
+    assert compared == [(20, True), (20, True), (36, True), (36, True)]
+    assert spark.read.parquet(table).count() == 16
+
+
 def test_feature_stream_matches_batch_features(spark, scratch_dir):
     raw = raw_table(spark, deliveries())
     landing, table = f"{scratch_dir}/landing", f"{scratch_dir}/clean"
