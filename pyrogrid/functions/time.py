@@ -21,6 +21,8 @@ MISSING_TIME_TEXT = ["", "nan", "NaN", "None"]
 VALID_HH_MM = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
 # The same without a colon; minutes may have further leading zeros.
 VALID_HHMM = r"^([01][0-9]|2[0-3])0*[0-5]?[0-9]$"
+# A day as nearly every row has it; whether it is in the calendar is left to the cast.
+PLAIN_DAY = r"^[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}\z"
 
 
 def zfill(c: Column, width: int) -> Column:
@@ -80,11 +82,12 @@ def detection_timestamp(acq_date: Column | str, acq_time_norm: Column | str) ->
 
     The day is parsed strictly and cast to TIMESTAMP_NTZ (midnight, no time zone
     involved), then the minutes of the day are added, so the result never
-    depends on the session time zone and never throws under ANSI mode.
+    depends on the session time zone and never throws under ANSI mode. Plain days
+    are cast, which gives the same several times faster than parsing by a format.
     """
     d = F.col(acq_date) if isinstance(acq_date, str) else acq_date
     t = F.col(acq_time_norm) if isinstance(acq_time_norm, str) else acq_time_norm
-    day = F.try_to_date(d, "yyyy-MM-dd").cast("timestamp_ntz")
+    day = F.when(d.rlike(PLAIN_DAY), d.try_cast("date")).otherwise(F.try_to_date(d, "yyyy-MM-dd")).cast("timestamp_ntz")
     minutes = F.when(t.rlike(VALID_HH_MM),
                      F.substring(t, 1, 2).cast("int") * 60 + F.substring(t, 4, 2).cast("int"))
     return F.timestamp_add("MINUTE", minutes, day)

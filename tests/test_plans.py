@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from pyrogrid import catalog
-from pyrogrid.functions.text import with_parsed_doubles
+from pyrogrid.functions.text import parse_double, with_parsed_doubles
+from pyrogrid.functions.time import with_detection_timestamp
 from pyrogrid.operators.detections import clean_detections, surviving_corners, surviving_locations
 from pyrogrid.operators.grid import GridSpec
 from pyrogrid.plans.prediction import latest_window
@@ -52,6 +55,25 @@ def test_measures_are_read_without_taking_texts_apart(spark):
     assert "translate(" not in found._jdf.queryExecution().toString()
 
 
+def test_measures_of_a_row_are_looked_at_together(spark):
+    rows = [("1", "2.5"), ("1", "NaN"), ("3f", "2"), (None, " 7 "), ("1,2", "4"), ("", None), ("5\n6", "1e2")]  # made up for the test
+    raw = spark.createDataFrame(rows, "frp string, scan string")
+    found = with_parsed_doubles(raw, ["frp", "scan"])
+    assert found.columns == raw.columns
+    assert found.collect() == raw.select(parse_double("frp").alias("frp"), parse_double("scan").alias("scan")).collect()
+    assert "concat_ws(" in plan_text(found)
+
+
+def test_plain_days_are_cast_and_others_parsed_by_format(spark):
+    days = ["2024-07-01", "2024-02-30", "2023-02-29", "2024-7-1", "2024-07-01 ", "2024-07-01T00", "0000-01-01", "0001-01-01",
+            "+12024-01-01", "20240701", "", "n/a", None]  # made up for the test
+    rows = spark.createDataFrame([(d, "12:30") for d in days], "acq_date string, acq_time_norm string")
+    found = with_detection_timestamp(rows)
+    parsed = F.timestamp_add("MINUTE", F.lit(750), F.try_to_date("acq_date", "yyyy-MM-dd").cast("timestamp_ntz"))
+    assert found.filter(~F.col("timestamp").eqNullSafe(parsed)).isEmpty()
+    assert "cast(acq_date" in plan_text(found)
+
+
 def test_first_deliveries_are_found_without_sorting_whole_rows(spark):
     raw = raw_table(spark, [detection(-120.0, 38.0, "2024-07-01")])
     plan = plan_text(first_deliveries(raw))
